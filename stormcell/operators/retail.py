@@ -57,10 +57,12 @@ def employees_by_surname_suffix(employee: DataFrame, suffix: str = "son") -> Dat
 
 
 def _matching_providers(provider: DataFrame, supplier_name: str | None) -> DataFrame:
-    """Providers whose name matches; with no name, the provider with the least id."""
+    """Providers whose name matches ``supplier_name``; with no name given, the
+    name of the provider with the least id is used."""
     if supplier_name is None:
-        first = provider.select(F.min("id")).scalar()
-        return provider.where(F.col("id") == first)
+        first_id = provider.select(F.min("id")).scalar()
+        first_name = provider.where(F.col("id") == first_id).select(F.max("name")).scalar()
+        return provider.where(text_matches(F.col("name"), first_name))
     return provider.where(text_matches(F.col("name"), supplier_name))
 
 
