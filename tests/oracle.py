@@ -7,10 +7,10 @@ import os
 
 import duckdb
 
-from stormcell.plans import anomalies, climate, forecasts, ingest, rainfall, retail
+from stormcell.plans import anomalies, climate, forecasts, ingest, rainfall, retail, streams
 from stormcell.plans.sql import load_all_sql
 
-JOB_MODULES = (anomalies, climate, forecasts, ingest, rainfall, retail)
+JOB_MODULES = (anomalies, climate, forecasts, ingest, rainfall, retail, streams)
 TABLES = ("temperature_obs", "precipitation_obs", "obs_lines", "weather_stations", "regional_stations",
           "employee", "dept", "parts", "stock_item", "provider", "city", "supply")
 
