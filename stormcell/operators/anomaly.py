@@ -2,19 +2,20 @@
 
 The regional monthly mean is built level by level: daily midrange per station,
 monthly mean per station over the days observed, then the mean over stations.
-A baseline has at most one row per calendar month, so it is broadcast to the
-monthly series without a size check: its bound is twelve rows by construction.
+Baselines are windows over calendar month on the monthly series itself, so each
+job scans its readings once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormcell.functions.rounding import tenths
 from stormcell.operators.joins import restrict_to_stations
-from stormcell.operators.means import monthly_midrange, monthly_reading_mean, monthly_station_mean
+from stormcell.operators.means import monthly_station_mean
 from stormcell.operators.precipitation import regional_monthly_precipitation
+from stormcell.operators.readings import counted_in_years
 
 PERIOD = (1950, 2014)
 BASELINE = (1950, 1980)
@@ -46,13 +47,27 @@ def monthly_baseline(temperature: DataFrame, region: DataFrame,
     return baseline_of(monthly, "mean", first_year, last_year)
 
 
+def with_month_baseline(monthly: DataFrame, value: str | Column, base_first: int, base_last: int,
+                        alias: str = "baseline") -> DataFrame:
+    """Add the mean of ``value`` over the baseline years of each row's calendar month.
+
+    A window over calendar month on the (small) monthly series: the baseline is
+    taken from the same rows it is compared with, so the readings are scanned
+    once. Each window partition holds one calendar month's rows (stations x
+    years), a size set by the register and the calendar, not by the readings.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    return monthly.withColumn(
+        alias, F.avg(F.when(_in_years(base_first, base_last), v)).over(Window.partitionBy("month")))
+
+
 def anomalies_from_monthly(monthly: DataFrame, base_first: int, base_last: int) -> DataFrame:
     """year, month, difference = mean - baseline of its calendar month.
 
-    Months whose calendar month has no baseline drop out (inner join).
+    Months whose calendar month has no baseline drop out.
     """
-    base = baseline_of(monthly, "mean", base_first, base_last)
-    return (monthly.join(F.broadcast(base), "month")
+    based = with_month_baseline(monthly, "mean", base_first, base_last)
+    return (based.where(F.col("baseline").isNotNull())
             .select("year", "month", (F.col("mean") - F.col("baseline")).alias("difference")))
 
 
@@ -83,10 +98,21 @@ def yearly_regional_anomaly(anomalies: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_months"), F.avg("difference").alias("difference"))
 
 
-def _abs_tenths_gap(midranges: DataFrame, base: DataFrame) -> DataFrame:
-    joined = midranges.join(F.broadcast(base), "month")
-    gap = F.abs(tenths(F.col("midrange")) - F.col("base_tenths")) / 10.0
-    return joined.select("year", "month", gap.alias("difference"))
+def _abs_tenths_gap(monthly: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """year, month, |mid_t - base_t| / 10 for rows of the period with a baseline."""
+    gap = F.abs(F.col("mid_t") - F.col("base_t")) / 10.0
+    return (monthly.where(_in_years(first_year, last_year) & F.col("base_t").isNotNull())
+            .select("year", "month", gap.alias("difference")))
+
+
+def _regional_monthly_extremes(temperature: DataFrame, region: DataFrame, first_year: int,
+                               last_year: int) -> DataFrame:
+    """year, month, station, mid_t (monthly midrange in whole tenths), mean."""
+    rows = counted_in_years(restrict_to_stations(temperature, region), first_year, last_year)
+    monthly = rows.groupBy("year", "month", "station").agg(
+        F.max("value").alias("hi"), F.min("value").alias("lo"), F.avg("value").alias("mean"))
+    mid_t = F.round((tenths(F.col("hi")) + tenths(F.col("lo"))) / 2.0).cast("long")
+    return monthly.select("year", "month", "station", mid_t.alias("mid_t"), "mean")
 
 
 def station_abs_anomaly(temperature: DataFrame, region: DataFrame,
@@ -98,13 +124,11 @@ def station_abs_anomaly(temperature: DataFrame, region: DataFrame,
     is the mean of the region's midranges in baseline years; both are rounded
     to one decimal in whole tenths, halves away from zero.
     """
-    regional = restrict_to_stations(temperature, region)
     lo, hi = min(first_year, base_first), max(last_year, base_last)
-    mids = monthly_midrange(regional, lo, hi)
-    base = (mids.where(_in_years(base_first, base_last))
-            .groupBy("month")
-            .agg(F.round(F.avg(tenths(F.col("midrange")))).cast("long").alias("base_tenths")))
-    return _abs_tenths_gap(mids.where(_in_years(first_year, last_year)), base)
+    monthly = _regional_monthly_extremes(temperature, region, lo, hi)
+    based = with_month_baseline(monthly, "mid_t", base_first, base_last, "base_avg")
+    based = based.withColumn("base_t", F.round(F.col("base_avg")).cast("long"))
+    return _abs_tenths_gap(based, first_year, last_year)
 
 
 def station_abs_anomaly_reading_baseline(temperature: DataFrame, region: DataFrame,
@@ -113,12 +137,11 @@ def station_abs_anomaly_reading_baseline(temperature: DataFrame, region: DataFra
                                          base_last: int = BASELINE[1]) -> DataFrame:
     """As ``station_abs_anomaly`` with a baseline made of the plain monthly
     reading means of the region's stations in baseline years."""
-    regional = restrict_to_stations(temperature, region)
-    mids = monthly_midrange(regional, first_year, last_year)
-    means = monthly_reading_mean(regional, base_first, base_last)
-    base = (means.groupBy("month")
-            .agg(F.round(F.avg("mean") * 10.0).cast("long").alias("base_tenths")))
-    return _abs_tenths_gap(mids, base)
+    lo, hi = min(first_year, base_first), max(last_year, base_last)
+    monthly = _regional_monthly_extremes(temperature, region, lo, hi)
+    based = with_month_baseline(monthly, "mean", base_first, base_last, "base_avg")
+    based = based.withColumn("base_t", F.round(F.col("base_avg") * 10.0).cast("long"))
+    return _abs_tenths_gap(based, first_year, last_year)
 
 
 def regional_rain_anomaly(precipitation: DataFrame, region: DataFrame,
@@ -130,9 +153,9 @@ def regional_rain_anomaly(precipitation: DataFrame, region: DataFrame,
     """
     lo, hi = min(first_year, base_first), max(last_year, base_last)
     monthly = regional_monthly_precipitation(precipitation, region, lo, hi)
-    base = baseline_of(monthly, "mean_total", base_first, base_last)
-    joined = monthly.where(_in_years(first_year, last_year)).join(F.broadcast(base), "month")
-    return joined.select(
+    based = with_month_baseline(monthly, "mean_total", base_first, base_last)
+    based = based.where(_in_years(first_year, last_year) & F.col("baseline").isNotNull())
+    return based.select(
         "year", "month", "mean_total", "baseline",
         (F.col("mean_total") - F.col("baseline")).alias("difference"),
         F.when(F.col("baseline") != 0, F.col("mean_total") / F.col("baseline")).alias("ratio"))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from stormcell.functions.calendar import days_in_year, month_of, year_of
 from stormcell.operators.readings import counted, counted_in_years
 
-# Relative standard deviation asked of HyperLogLog++; 1% keeps a 5% error band
-# several standard deviations away.
-APPROX_DISTINCT_RSD = 0.01
+# log2 of the number of HLL buckets of the distinct-count sketches. At 2^14
+# buckets the relative standard error is about 0.8%, so a 5% band is six
+# standard errors wide; below a few thousand items the sketch keeps a list of
+# 26-bit hash coupons and its estimate is exact but for rare coupon collisions.
+HLL_LG_K = 14
 # Accuracy of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -58,18 +60,22 @@ def monthly_distinct_value_mean(readings: DataFrame, threshold: float = 10.0, in
     return keys.groupBy("year", "month").agg(F.avg("value").alias("mean"))
 
 
+def approx_distinct(column: str, lg_k: int = HLL_LG_K):
+    """Estimated distinct count of ``column`` from a mergeable HLL sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+
+
 def approx_monthly_exceedance_stations(readings: DataFrame, threshold: float = 10.0,
                                        inclusive: bool = False, first_year: int | None = 1950,
-                                       last_year: int | None = 2014,
-                                       rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
-    """year, month, n: HyperLogLog++ estimate of distinct passing stations.
+                                       last_year: int | None = 2014, lg_k: int = HLL_LG_K) -> DataFrame:
+    """year, month, n: HLL-sketch estimate of distinct passing stations.
 
-    One aggregate whose fixed-size sketches merge map-side; useful when the exact
-    distinct step would shuffle too many (month, station) keys.
+    One aggregate whose bounded-size sketches merge map-side, so no (month,
+    station) keys are shuffled at all.
     """
     return (_passing(readings, threshold, inclusive, first_year, last_year)
             .groupBy("year", "month")
-            .agg(F.approx_count_distinct("station", rsd).alias("n")))
+            .agg(approx_distinct("station", lg_k).alias("n")))
 
 
 def monthly_reading_counts(readings: DataFrame) -> DataFrame:
@@ -98,10 +104,10 @@ def approx_station_month_quantiles(readings: DataFrame, first_year: int | None =
                     F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
-def approx_yearly_station_count(readings: DataFrame, rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
+def approx_yearly_station_count(readings: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """year, n_stations (estimate), n_rows (exact) over counted readings."""
     return (counted(readings).groupBy(year_of("date").alias("year"))
-            .agg(F.approx_count_distinct("station", rsd).alias("n_stations"),
+            .agg(approx_distinct("station", lg_k).alias("n_stations"),
                  F.count(F.lit(1)).alias("n_rows")))
 
 

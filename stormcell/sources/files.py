@@ -25,8 +25,12 @@ def read_reading_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_station_files(spark: SparkSession, path: str) -> DataFrame:
     """Typed stations from headerless ';' files (national register or a region list)."""
-    return spark.read.csv(path, schema=STATIONS_SCHEMA, sep=";", header=False, mode="FAILFAST",
-                          timestampNTZFormat="yyyy-MM-dd HH:mm:ss", encoding="UTF-8")
+    return (spark.read.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+            .csv(path, schema=STATIONS_SCHEMA, sep=";", header=False, mode="FAILFAST", encoding="UTF-8"))
+
+
+# Reports mark a missing value as \N so that it stays apart from an empty string.
+NULL_MARKER = "\\N"
 
 
 def write_report(df: DataFrame, path: str, order_by: list, fmt: str = "csv") -> None:
@@ -39,7 +43,7 @@ def write_report(df: DataFrame, path: str, order_by: list, fmt: str = "csv") ->
     ordered = df.orderBy(*order_by)
     writer = ordered.write.mode("overwrite")
     if fmt == "csv":
-        writer.csv(path, sep=";", header=False)
+        writer.option("nullValue", NULL_MARKER).csv(path, sep=";", header=False)
     elif fmt == "parquet":
         writer.parquet(path)
     else:
@@ -49,5 +53,6 @@ def write_report(df: DataFrame, path: str, order_by: list, fmt: str = "csv") ->
 def read_report(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
     """Read back a report written by ``write_report``."""
     if fmt == "csv":
-        return spark.read.csv(path, schema=schema, sep=";", header=False, mode="FAILFAST")
+        return (spark.read.option("nullValue", NULL_MARKER)
+                .csv(path, schema=schema, sep=";", header=False, mode="FAILFAST"))
     return spark.read.schema(schema).parquet(path)
