@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stormcell.functions.calendar import month_of, year_of
 from stormcell.operators.joins import bounded_broadcast
-from stormcell.operators.quality import READING_COLUMNS, latest_per_key
+from stormcell.operators.quality import READING_COLUMNS, READING_KEY, latest_per_key
 from stormcell.session import work_dir
 
 PARTITIONS = ["year", "month"]
@@ -40,9 +40,17 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(path))
+def _write_partitions(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Replace the partitions present in ``df``.
+
+    Rows are range-partitioned on (year, month, keys): every task receives a
+    contiguous, similarly sized slice of the key order, so a partition is
+    written by the few tasks whose slices cover it (a busy month is split over
+    several tasks), and files come out sorted by key. Range partitioning works
+    the same inside streaming micro-batches, where adaptive execution is off.
+    """
+    (df.repartitionByRange(*PARTITIONS, *keys).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path))
 
 
 def _touched(existing: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -56,12 +64,12 @@ def merge_latest(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Merge reading rows into a current table keyed by (station, date, time):
     per key the latest ``loaded_at`` wins, then the greatest value."""
     fresh = latest_per_key(rows).withColumns({"year": year_of("date"), "month": month_of("date")})
-    fresh = _materialize(fresh)
     existing = read_if_exists(spark, path)
     if existing is not None:
+        fresh = _materialize(fresh)
         old = _touched(existing, fresh).select(*READING_COLUMNS, *PARTITIONS)
         fresh = _materialize(latest_per_key(old.unionByName(fresh), extra=PARTITIONS))
-    _write_partitions(fresh.select(*READING_COLUMNS, *PARTITIONS), path)
+    _write_partitions(fresh.select(*READING_COLUMNS, *PARTITIONS), path, READING_KEY)
 
 
 def merge_replace(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
@@ -71,17 +79,17 @@ def merge_replace(spark: SparkSession, updates: DataFrame, path: str, keys: list
     fresh = updates
     if partitioned:
         fresh = fresh.withColumns({"year": year_of("date"), "month": month_of("date")})
-    fresh = _materialize(fresh)
     existing = read_if_exists(spark, path)
     columns = fresh.columns
     if existing is not None:
+        fresh = _materialize(fresh)
         old = _touched(existing, fresh) if partitioned else existing
         kept = old.select(*columns).join(fresh.select(*keys), keys, "left_anti")
         fresh = _materialize(kept.unionByName(fresh))
     if partitioned:
-        _write_partitions(fresh, path)
+        _write_partitions(fresh, path, keys)
     else:
-        fresh.write.mode("overwrite").parquet(path)
+        fresh.repartitionByRange(*keys).write.mode("overwrite").parquet(path)
 
 
 def upsert_current(spark: SparkSession, readings: DataFrame, path: str,
