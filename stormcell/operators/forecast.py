@@ -21,8 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormcell.functions.geo import haversine_km
-from stormcell.functions.kernels import gaussian, hour_gap
+from stormcell.functions.geo import haversine_km, nearby_pairs
+from stormcell.functions.kernels import gaussian, hour_gap, underflow_limit
 from stormcell.operators.joins import bounded_broadcast
 from stormcell.operators.readings import history_before
 
@@ -145,22 +145,19 @@ def forecast_product_kernel(temperature: DataFrame, stations: DataFrame, **kwarg
 
 def regional_forecast_grid(temperature: DataFrame, stations: DataFrame, region: DataFrame,
                            day: dt.date | str = TARGET_DATE, time: str = "12:00:00",
-                           widths: KernelWidths = KernelWidths(), hour_mode: str = "circular",
-                           max_targets: int = 100_000) -> DataFrame:
+                           widths: KernelWidths = KernelWidths(), hour_mode: str = "circular") -> DataFrame:
     """station, latitude, longitude, prediction: sum-kernel forecasts at every
     region station's position for one day and time.
 
     With ``w = k_distance(s, target) + u`` and ``u = k_day + k_hour`` independent
-    of the target, readings reduce to one row per station (n, sum v, sum u,
-    sum u*v). Each target then needs only those per-station rows: the pairing is
-    between the station register and the region's target list, two dimension
-    tables whose sizes do not grow with the readings; the targets are broadcast
-    after a size check.
+    of the target, the sums split into the table-wide totals of ``u`` and
+    ``u * value`` (scalar subqueries) plus, per target, the distance-weighted
+    per-station totals. Only station-target pairs close enough for the distance
+    kernel to be non-zero are formed, by an equi-join on latitude bands.
     """
     day = _as_date(day)
     targets = (region.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-               .select(F.col("station").alias("target"), F.col("latitude").alias("t_lat"),
-                       F.col("longitude").alias("t_lon")).distinct())
+               .select("station", "latitude", "longitude").distinct())
     located = (stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
                .select("station", "latitude", "longitude").distinct())
     rows = (history_before(temperature, day)
@@ -171,14 +168,14 @@ def regional_forecast_grid(temperature: DataFrame, stations: DataFrame, region:
     per_station = (rows.withColumn("u", u).groupBy("station")
                    .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sv"),
                         F.sum("u").alias("su"), F.sum(F.col("u") * F.col("value")).alias("suv")))
+    totals = per_station.select(F.struct(F.sum("su").alias("u"), F.sum("suv").alias("uv"))).scalar()
+    total_u, total_uv = totals.getField("u"), totals.getField("uv")
     sources = per_station.join(bounded_broadcast(located), "station")
-    pairs = sources.join(bounded_broadcast(targets, max_targets), how="cross")
-    k_dist = gaussian(haversine_km(F.col("latitude"), F.col("longitude"), F.col("t_lat"), F.col("t_lon")),
-                      widths.distance_km)
-    scored = (pairs.groupBy("target")
-              .agg(F.sum(F.col("suv") + k_dist * F.col("sv")).alias("num"),
-                   F.sum(F.col("su") + k_dist * F.col("n")).alias("den")))
-    # Targets with no history at all still get a row, with a null prediction.
-    return (targets.join(scored, "target", "left")
-            .select(F.col("target").alias("station"), F.col("t_lat").alias("latitude"),
-                    F.col("t_lon").alias("longitude"), _prediction(F.col("num"), F.col("den")).alias("prediction")))
+    near = nearby_pairs(targets, sources, underflow_limit(widths.distance_km))
+    k_dist = gaussian(F.col("km"), widths.distance_km)
+    weighted = (near.groupBy(F.col("l_station").alias("station"))
+                .agg(F.sum(k_dist * F.col("r_sv")).alias("num"), F.sum(k_dist * F.col("r_n")).alias("den")))
+    num = total_uv + F.coalesce(F.col("num"), F.lit(0.0))
+    den = total_u + F.coalesce(F.col("den"), F.lit(0.0))
+    return (targets.join(weighted, "station", "left")
+            .select("station", "latitude", "longitude", _prediction(num, den).alias("prediction")))

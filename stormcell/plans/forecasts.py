@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcell.operators import forecast
+from stormcell.operators import backtest, forecast
 from stormcell.plans.common import Tables, publish_report
 
 
@@ -32,3 +32,16 @@ def forecast_product_kernel(spark: SparkSession, folder: str) -> DataFrame:
 def regional_forecast_grid(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return forecast.regional_forecast_grid(t.temperature_obs, t.weather_stations, t.regional_stations)
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Error per station of the sum-kernel forecast of every reading of 2014,
+    each forecast from all history before its day."""
+    t = Tables(spark, folder)
+    return backtest.forecast_backtest(t.temperature_obs, t.weather_stations)
+
+
+def kernel_width_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance, day and hour widths ranked by forecast error on the readings of 2014."""
+    t = Tables(spark, folder)
+    return backtest.kernel_width_search(t.temperature_obs, t.weather_stations)
