@@ -99,6 +99,16 @@ def parts_heavier_than(parts: DataFrame, part_id: int | None = None) -> DataFram
     return parts.where(F.col("weight") > ref_weight).select("id", "name", "color")
 
 
+def parts_heavier_than_join(parts: DataFrame, part_id: int | None = None) -> DataFrame:
+    """The same rows as ``parts_heavier_than``, written as a join instead of a
+    subquery: each part meets the reference part (at most one row, since ids are
+    unique, so it is broadcast) on ``weight > reference weight``."""
+    ref_id = F.lit(part_id) if part_id is not None else parts.select(F.min("id")).scalar()
+    ref = parts.where(F.col("id") == ref_id).select(F.col("weight").alias("ref_weight"))
+    return (parts.join(F.broadcast(ref), F.col("weight") > F.col("ref_weight"))
+            .select("id", "name", "color"))
+
+
 def heaviest_parts(parts: DataFrame, k: int = 4) -> DataFrame:
     """rank plus all part columns for the k heaviest parts (ties by id)."""
     order = [F.col("weight").desc(), F.col("id").asc()]

@@ -56,3 +56,15 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
         return (spark.read.option("nullValue", NULL_MARKER)
                 .csv(path, schema=schema, sep=";", header=False, mode="FAILFAST"))
     return spark.read.schema(schema).parquet(path)
+
+
+def write_results(df: DataFrame, path: str, fmt: str = "csv") -> None:
+    """Save a result as part files (';'-separated text or Parquet) that read back
+    with the result's schema; the folder is replaced."""
+    writer = df.write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("nullValue", NULL_MARKER).csv(path, sep=";", header=False)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError("format must be 'csv' or 'parquet'")
