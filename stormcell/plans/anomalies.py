@@ -28,7 +28,7 @@ def monthly_temperature_anomaly(spark: SparkSession, folder: str) -> DataFrame:
     """Regional monthly anomaly 1950-2014 against 1950-1980, as a report by
     year and month descending."""
     return publish_report(spark, _anomalies(spark, folder), "monthly_temperature_anomaly",
-                          [F.col("year").desc(), F.col("month").desc()])
+                          [F.col("year").desc(), F.col("month").desc()], folder)
 
 
 def anomaly_period_means(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,13 +13,13 @@ from stormcell.plans.common import Tables, publish_report
 def yearly_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly highest and lowest temperature 1950-2014, published as a report by max_value."""
     result = extremes.yearly_extremes(Tables(spark, folder).temperature_obs)
-    return publish_report(spark, result, "yearly_extremes", [F.col("max_value").desc(), "year"])
+    return publish_report(spark, result, "yearly_extremes", [F.col("max_value").desc(), "year"], folder)
 
 
 def yearly_extreme_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly extremes with the station that measured each, as a report by max_value."""
     result = extremes.yearly_extreme_stations(Tables(spark, folder).temperature_obs)
-    return publish_report(spark, result, "yearly_extreme_stations", [F.col("max_value").desc(), "year"])
+    return publish_report(spark, result, "yearly_extreme_stations", [F.col("max_value").desc(), "year"], folder)
 
 
 def station_yearly_extremes(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def reporting_station_months(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_exceedance_count(spark: SparkSession, folder: str) -> DataFrame:
     """Readings above 10 degrees per month 1950-2014, as a report by count."""
     result = counts.monthly_exceedance_count(Tables(spark, folder).temperature_obs)
-    return publish_report(spark, result, "monthly_exceedance_count", [F.col("n").desc(), "year", "month"])
+    return publish_report(spark, result, "monthly_exceedance_count", [F.col("n").desc(), "year", "month"], folder)
 
 
 def monthly_exceedance_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,14 +88,14 @@ def monthly_station_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Midrange-based monthly station means 1960-2014, as a report by mean."""
     result = means.monthly_station_mean(Tables(spark, folder).temperature_obs)
     return publish_report(spark, result, "monthly_station_mean",
-                          [F.col("mean").desc(), "year", "month", "station"])
+                          [F.col("mean").desc(), "year", "month", "station"], folder)
 
 
 def monthly_mean_of_daily_means(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly means of daily means 1960-2014, as a report by year, month, station descending."""
     result = means.monthly_mean_of_daily_means(Tables(spark, folder).temperature_obs)
     return publish_report(spark, result, "monthly_mean_of_daily_means",
-                          [F.col("year").desc(), F.col("month").desc(), F.col("station").desc()])
+                          [F.col("year").desc(), F.col("month").desc(), F.col("station").desc()], folder)
 
 
 def monthly_midrange(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,12 +30,12 @@ def input_tag(folder: str) -> str:
     return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
-def publish_report(spark: SparkSession, df: DataFrame, name: str, order_by: list) -> DataFrame:
+def publish_report(spark: SparkSession, df: DataFrame, name: str, order_by: list, folder: str) -> DataFrame:
     """Write ``df`` as ordered ';'-separated part files and return the report read back.
 
-    The returned DataFrame reads the written files, so a caller that collects it
-    does not recompute the job.
+    The report of each input folder has its own location. The returned DataFrame
+    reads the written files, so a caller that collects it does not recompute the job.
     """
-    path = output_path(spark, "reports", name)
+    path = output_path(spark, "reports", name, input_tag(folder))
     write_report(df, path, order_by)
     return read_report(spark, path, df.schema).orderBy(*order_by)

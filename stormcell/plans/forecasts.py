@@ -21,7 +21,7 @@ def forecast_sum_kernel(spark: SparkSession, folder: str) -> DataFrame:
     """Eleven sum-kernel predictions for the default point and day, written as a report."""
     t = Tables(spark, folder)
     result = forecast.forecast_sum_kernel(t.temperature_obs, t.weather_stations)
-    return publish_report(spark, result, "forecast_sum_kernel", ["time"])
+    return publish_report(spark, result, "forecast_sum_kernel", ["time"], folder)
 
 
 def forecast_product_kernel(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,10 @@ def parse_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
     base = output_path(spark, "ingest", input_tag(folder))
     readings_path, rejects_path = f"{base}/readings", f"{base}/rejects"
     parsed = raw_lines.parse_reading_lines(lines).withColumn("year", year_of("date"))
-    parsed.write.mode("overwrite").partitionBy("feed", "year").parquet(readings_path)
+    # Rebalance lets adaptive execution gather each (feed, year) into few tasks,
+    # splitting big ones, so partitions get a few well-sized files each.
+    (parsed.hint("rebalance", "feed", "year").write.mode("overwrite")
+     .partitionBy("feed", "year").parquet(readings_path))
     raw_lines.reading_line_rejects(lines).write.mode("overwrite").parquet(rejects_path)
     table = spark.read.parquet(readings_path)
     return table.select("source", "line_no", F.col("feed").cast("string").alias("feed"),

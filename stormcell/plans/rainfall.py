@@ -27,7 +27,7 @@ def regional_monthly_precipitation(spark: SparkSession, folder: str) -> DataFram
     t = Tables(spark, folder)
     result = precip.regional_monthly_precipitation(t.precipitation_obs, t.regional_stations)
     return publish_report(spark, result, "regional_monthly_precipitation",
-                          [F.col("year").desc(), F.col("month").desc()])
+                          [F.col("year").desc(), F.col("month").desc()], folder)
 
 
 def regional_pooled_precipitation(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def station_heat_rain_screen(spark: SparkSession, folder: str) -> DataFrame:
     as a report by station descending."""
     t = Tables(spark, folder)
     result = screens.station_heat_rain_screen(t.temperature_obs, t.precipitation_obs)
-    return publish_report(spark, result, "station_heat_rain_screen", [F.col("station").desc()])
+    return publish_report(spark, result, "station_heat_rain_screen", [F.col("station").desc()], folder)
 
 
 def station_peak_screen(spark: SparkSession, folder: str) -> DataFrame:

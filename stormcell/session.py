@@ -55,6 +55,11 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
+# Version of the on-disk layout of written tables. Tables written under another
+# layout version are never read or merged into; a layout change starts afresh.
+LAYOUT_VERSION = "2"
+
+
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared work folder, e.g. ``output_path(spark, 'reports', 'x')``."""
-    return "/".join([work_dir(spark), "stormcell", *parts])
+    return "/".join([work_dir(spark), "stormcell", f"v{LAYOUT_VERSION}", *parts])
