@@ -8,7 +8,7 @@ answer whenever coverage is uneven.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormcell.functions.calendar import month_of, year_of
@@ -110,3 +110,23 @@ def station_warming_trend(readings: DataFrame, first_year: int = 1960, last_year
                    F.avg("annual_mean").alias("mean_value")))
     return (fitted.where(F.col("n_years") >= min_years)
             .select("station", "n_years", (F.col("slope") * 10).alias("slope_per_decade"), "mean_value"))
+
+
+def station_monthly_anomaly(readings: DataFrame, first_year: int = 1960, last_year: int = 2014,
+                            normal_first: int = 1961, normal_last: int = 1990) -> DataFrame:
+    """station, year, month, mean, normal, anomaly: each station-month's
+    midrange-based mean against the station's own normal for that calendar month
+    (the mean of its monthly means over the normal years, each year equal).
+
+    One scan: the normal is a window over (station, calendar month) on the
+    monthly series, whose partitions hold one row per year. Months without a
+    normal are left out.
+    """
+    lo, hi = min(first_year, normal_first), max(last_year, normal_last)
+    monthly = monthly_station_mean(readings, lo, hi)
+    in_normal = F.col("year").between(normal_first, normal_last)
+    normal = F.avg(F.when(in_normal, F.col("mean"))).over(Window.partitionBy("station", "month"))
+    return (monthly.withColumn("normal", normal)
+            .where(F.col("year").between(first_year, last_year) & F.col("normal").isNotNull())
+            .select("station", "year", "month", "mean", "normal",
+                    (F.col("mean") - F.col("normal")).alias("anomaly")))

@@ -62,3 +62,20 @@ def regional_mean_of_daily_means(precipitation: DataFrame, region: DataFrame,
     days = rows.groupBy("date").agg(F.avg("value").alias("day_mean"))
     return (days.groupBy(year_of("date").alias("year"), month_of("date").alias("month"))
             .agg(F.avg("day_mean").alias("mean")))
+
+
+def daily_precipitation_completeness(precipitation: DataFrame) -> DataFrame:
+    """station, date, n_hours, complete, total: how many distinct hours of the day
+    have a counted reading, whether all 24 do, and the day's total (exact tenths).
+
+    A day with missing hours has an undercounted total; this tells such days
+    apart. The hour is the hour field of ``time``; rows with no time still count
+    towards the total.
+    """
+    hour = F.split(F.col("time"), ":").getItem(0).cast("int")
+    per_hour = (counted(precipitation)
+                .groupBy("station", "date", hour.alias("hour"))
+                .agg(F.sum(tenths(F.col("value"))).alias("t")))
+    return (per_hour.groupBy("station", "date")
+            .agg(F.count("hour").alias("n_hours"), (F.sum("t") / 10.0).alias("total"))
+            .select("station", "date", "n_hours", (F.col("n_hours") == 24).alias("complete"), "total"))

@@ -125,3 +125,8 @@ def regional_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_readings(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     return readings.sample_readings(Tables(spark, folder).temperature_obs, fraction, seed)
+
+
+def station_monthly_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+    """Station-months of 1960-2014 against each station's 1961-1990 normal."""
+    return means.station_monthly_anomaly(Tables(spark, folder).temperature_obs)

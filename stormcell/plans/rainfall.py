@@ -61,3 +61,8 @@ def same_day_screen(spark: SparkSession, folder: str) -> DataFrame:
 def warm_days_at_wet_stations(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return screens.warm_days_at_wet_stations(t.temperature_obs, t.precipitation_obs)
+
+
+def daily_precipitation_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly coverage and total of every station-day of precipitation."""
+    return precip.daily_precipitation_completeness(Tables(spark, folder).precipitation_obs)
