@@ -17,6 +17,24 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2,
+               executor_cores: int = 1000 * 4) -> dict:
+    """Settings that size shuffle and scan partitions for an input of ``input_bytes``.
+
+    Scans are cut into ``partition_bytes`` splits. Shuffles start with enough
+    partitions for the whole input at that size (at least two waves of the
+    cluster's cores), and adaptive execution coalesces them down to the advisory
+    size once the real, usually much smaller, aggregated sizes are known.
+    """
+    partitions = max(2 * executor_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "stormcell",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
