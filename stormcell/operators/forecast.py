@@ -179,3 +179,14 @@ def regional_forecast_grid(temperature: DataFrame, stations: DataFrame, region:
     den = total_u + F.coalesce(F.col("den"), F.lit(0.0))
     return (targets.join(weighted, "station", "left")
             .select("station", "latitude", "longitude", _prediction(num, den).alias("prediction")))
+
+
+def with_station_distance(readings: DataFrame, stations: DataFrame, latitude: float = TARGET_LATITUDE,
+                          longitude: float = TARGET_LONGITUDE, swap_axes: bool = False) -> DataFrame:
+    """Readings plus ``distance_km`` from their station to a point.
+
+    Distances are computed once per station on the (broadcast) register side;
+    readings of stations that are unregistered or have no coordinates drop out.
+    """
+    dist = station_distances(stations, latitude, longitude, swap_axes)
+    return readings.join(bounded_broadcast(dist), "station")

@@ -71,3 +71,9 @@ def sample_readings(readings: DataFrame, fraction: float = 0.1, seed: int = 42)
     """Bernoulli sample without replacement: each row is kept with ``fraction``
     probability, repeatably for one seed over the same input."""
     return readings.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def restrict_to_region(readings: DataFrame, region: DataFrame) -> DataFrame:
+    """Readings of the region's stations (a broadcast semi-join; listing a station
+    twice does not double its readings)."""
+    return restrict_to_stations(readings, region)

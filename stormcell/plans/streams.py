@@ -23,7 +23,9 @@ def _locations(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
 
 
 def _temperature_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return read_deliveries(spark, folder, pattern="temperature_obs.parquet")
+    # The bracket makes the exact table name a glob, so the same path streams a
+    # single Parquet file and a folder of part files alike.
+    return read_deliveries(spark, f"{folder.rstrip('/')}/temperature_obs.parque[t]")
 
 
 def stream_current_readings(spark: SparkSession, folder: str) -> DataFrame:

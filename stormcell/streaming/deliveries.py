@@ -25,8 +25,9 @@ def read_deliveries(spark: SparkSession, folder: str, pattern: str | None = None
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Reading rows from Parquet delivery files in ``folder`` as a stream.
 
-    Files are picked up in modification order, ``max_files_per_trigger`` at a
-    time; ``pattern`` restricts which file names count as deliveries.
+    ``folder`` may also be a glob. Files are picked up in modification order,
+    ``max_files_per_trigger`` at a time; ``pattern`` restricts which file names
+    count as deliveries.
     """
     reader = spark.readStream.schema(READINGS_SCHEMA)
     if pattern:
