@@ -35,7 +35,8 @@ def test_forecast_single_scan_no_python(spark, data_root):
     t = tables(spark, data_root)
     df = forecast.forecast_sum_kernel(t["temperature_obs"], t["weather_stations"])
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
-    assert optimized.count("Relation [station") == 2  # readings and station register, once each
+    # The readings are scanned once; the register enters as a checkpointed, broadcast side.
+    assert optimized.count("Relation [station") == 1
     text = plan(df)
     assert "Python" not in text
     assert "Broadcast" in text
