@@ -9,10 +9,12 @@ from stormcell.plans.common import Tables, publish_report
 
 
 def station_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Great-circle distance from every located station to the default target point."""
     return forecast.station_distances(Tables(spark, folder).weather_stations)
 
 
 def kernel_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance, day and hour kernel weights of every reading before the default target day."""
     t = Tables(spark, folder)
     return forecast.kernel_weights(t.temperature_obs, t.weather_stations)
 
@@ -25,11 +27,13 @@ def forecast_sum_kernel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_product_kernel(spark: SparkSession, folder: str) -> DataFrame:
+    """Eleven product-kernel predictions for the default point and day."""
     t = Tables(spark, folder)
     return forecast.forecast_product_kernel(t.temperature_obs, t.weather_stations)
 
 
 def regional_forecast_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum-kernel noon forecasts for the default day at every region station's position."""
     t = Tables(spark, folder)
     return forecast.regional_forecast_grid(t.temperature_obs, t.weather_stations, t.regional_stations)
 

@@ -41,6 +41,7 @@ def parse_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reading_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines that cannot be parsed, each with the first rule it breaks."""
     return raw_lines.reading_line_rejects(Tables(spark, folder).obs_lines)
 
 
@@ -61,24 +62,33 @@ def current_precipitation(spark: SparkSession, folder: str, cutoff: dt.datetime
 
 
 def station_register_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Register rows breaking a rule (missing or out-of-box coordinates, inverted period, untrimmed
+    name), once per station and rule."""
     return quality.station_register_issues(Tables(spark, folder).weather_stations)
 
 
 def reading_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: rows, null values, exact repeats, rows outside its operating period, late loads,
+    and whether it is registered."""
     t = Tables(spark, folder)
     return quality.reading_quality_summary(t.temperature_obs, t.weather_stations)
 
 
 def orphan_station_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations named in the reading tables but missing from the register, with their row counts per feed."""
     t = Tables(spark, folder)
     return quality.orphan_station_readings(t.temperature_obs, t.precipitation_obs, t.weather_stations)
 
 
 def conflicting_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """(station, date, time) keys delivered more than once, with how many distinct values and the first
+    and last load."""
     return quality.conflicting_readings(Tables(spark, folder).temperature_obs)
 
 
 def late_arrival_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and year (2008 on), readings loaded more than 30 days after their date and the
+    longest delay."""
     return quality.late_arrival_counts(Tables(spark, folder).temperature_obs)
 
 

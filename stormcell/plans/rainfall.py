@@ -11,14 +11,17 @@ from stormcell.plans.common import Tables, publish_report
 
 
 def daily_precipitation_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station-day, the precipitation total summed from hourly readings, exact to the tenth."""
     return precip.daily_total(Tables(spark, folder).precipitation_obs)
 
 
 def station_wettest_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station, the total of its wettest day."""
     return precip.station_wettest_day(Tables(spark, folder).precipitation_obs)
 
 
 def monthly_precipitation_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station-month (1993-2016), the precipitation total."""
     return precip.monthly_total(Tables(spark, folder).precipitation_obs)
 
 
@@ -31,11 +34,13 @@ def regional_monthly_precipitation(spark: SparkSession, folder: str) -> DataFram
 
 
 def regional_pooled_precipitation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month (1993-2016), the mean of all hourly readings of the region's stations."""
     t = Tables(spark, folder)
     return precip.regional_pooled_precipitation(t.precipitation_obs, t.regional_stations)
 
 
 def regional_mean_of_daily_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month (1993-2016), the mean over days of each day's pooled mean regional reading."""
     t = Tables(spark, folder)
     return precip.regional_mean_of_daily_means(t.precipitation_obs, t.regional_stations)
 
@@ -49,16 +54,19 @@ def station_heat_rain_screen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_peak_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations whose top temperature is in (25, 30) and top single rain reading in (100, 200)."""
     t = Tables(spark, folder)
     return screens.station_peak_screen(t.temperature_obs, t.precipitation_obs)
 
 
 def same_day_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Station-days whose top temperature is in [25, 30] and top rain reading in [10, 20]."""
     t = Tables(spark, folder)
     return screens.same_day_screen(t.temperature_obs, t.precipitation_obs)
 
 
 def warm_days_at_wet_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """For stations whose top rain reading is in [10, 20], every day whose top temperature is in [20, 30]."""
     t = Tables(spark, folder)
     return screens.warm_days_at_wet_stations(t.temperature_obs, t.precipitation_obs)
 

@@ -29,12 +29,15 @@ def _temperature_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_current_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream temperature deliveries into the current-readings table and return it."""
     table, checkpoint = _locations(spark, "current_readings", folder)
     jobs.stream_current_readings(_temperature_deliveries(spark, folder), table, checkpoint)
     return spark.read.parquet(table).select(*READING_COLUMNS)
 
 
 def stream_monthly_exceedance(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream temperature deliveries into monthly counts of readings above 10 degrees (1950-2014) and
+    return them."""
     table, checkpoint = _locations(spark, "monthly_exceedance", folder)
     jobs.stream_monthly_exceedance(_temperature_deliveries(spark, folder), table, checkpoint)
     result = read_if_exists(spark, table)
@@ -44,6 +47,7 @@ def stream_monthly_exceedance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream temperature deliveries into daily station summaries and return them."""
     table, checkpoint = _locations(spark, "daily_summary", folder)
     jobs.stream_daily_summary(_temperature_deliveries(spark, folder), table, checkpoint)
     result = read_if_exists(spark, table)
