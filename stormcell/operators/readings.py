@@ -18,10 +18,20 @@ def counted(readings: DataFrame) -> DataFrame:
 
 
 def filter_years(readings: DataFrame, first_year: int | None, last_year: int | None) -> DataFrame:
-    """Readings whose date falls in ``first_year..last_year`` (inclusive)."""
+    """Readings whose date falls in ``first_year..last_year`` (inclusive).
+
+    The bounds on ``date`` reach the Parquet reader; when the table is stored
+    partitioned by ``year`` the same range on that column prunes partitions.
+    """
     if first_year is None and last_year is None:
         return readings
-    return readings.where(year_range("date", first_year, last_year))
+    cond = year_range("date", first_year, last_year)
+    if "year" in readings.columns:
+        if first_year is not None:
+            cond = cond & (F.col("year") >= first_year)
+        if last_year is not None:
+            cond = cond & (F.col("year") <= last_year)
+    return readings.where(cond)
 
 
 def with_calendar(readings: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormcell.functions.calendar import month_of, year_of
-from stormcell.operators.joins import bounded_broadcast
 from stormcell.operators.quality import READING_COLUMNS, READING_KEY, latest_per_key
 from stormcell.session import work_dir
 
@@ -54,10 +53,15 @@ def _write_partitions(df: DataFrame, path: str, keys: list[str]) -> None:
 
 
 def _touched(existing: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Existing rows in the partitions that ``fresh`` touches (at most one key
-    per calendar month, so the key list is small)."""
-    keys = fresh.select(*PARTITIONS).distinct()
-    return existing.join(bounded_broadcast(keys), PARTITIONS, "left_semi")
+    """Existing rows in the (year, month) partitions that ``fresh`` touches.
+
+    The touched months are at most twelve per calendar year, so their codes are
+    brought to the driver and applied as a literal partition predicate: the
+    file listing itself skips every other partition.
+    """
+    code = F.col("year") * 100 + F.col("month")
+    months = sorted(r[0] for r in fresh.select(code.alias("c")).distinct().collect())
+    return existing.where(code.isin(months))
 
 
 def merge_latest(spark: SparkSession, rows: DataFrame, path: str) -> None:
