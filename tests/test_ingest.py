@@ -85,3 +85,14 @@ def test_upsert_in_steps_equals_one_pass(spark, data_root):
     assert final.count() == expected.count()
     assert final.exceptAll(expected).count() == 0 and again.exceptAll(expected).count() == 0
     assert expected.groupBy("station", "date", "time").count().where(F.col("count") > 1).count() == 0
+
+
+def test_every_raw_line_lands_once(spark, data_root):
+    raw = read_table(spark, f"{data_root}/odd", "obs_lines")
+    parsed = lines.parse_reading_lines(raw).select("source", "line_no")
+    rejected = lines.reading_line_rejects(raw).select("source", "line_no")
+    both = parsed.unionByName(rejected)
+    assert both.count() == raw.count()
+    assert both.exceptAll(raw.select("source", "line_no")).count() == 0
+    assert parsed.join(rejected, ["source", "line_no"]).count() == 0 or (
+        raw.groupBy("source", "line_no").count().where(F.col("count") > 1).count() > 0)
