@@ -94,5 +94,4 @@ def test_every_raw_line_lands_once(spark, data_root):
     both = parsed.unionByName(rejected)
     assert both.count() == raw.count()
     assert both.exceptAll(raw.select("source", "line_no")).count() == 0
-    assert parsed.join(rejected, ["source", "line_no"]).count() == 0 or (
-        raw.groupBy("source", "line_no").count().where(F.col("count") > 1).count() > 0)
+    assert parsed.join(rejected, ["source", "line_no"]).count() == 0
