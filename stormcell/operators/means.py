@@ -130,3 +130,41 @@ def station_monthly_anomaly(readings: DataFrame, first_year: int = 1960, last_ye
             .where(F.col("year").between(first_year, last_year) & F.col("normal").isNotNull())
             .select("station", "year", "month", "mean", "normal",
                     (F.col("mean") - F.col("normal")).alias("anomaly")))
+
+
+def station_frost_season(readings: DataFrame, first_year: int = 1960, last_year: int = 2014) -> DataFrame:
+    """station, year, last_spring_frost, first_autumn_frost, frost_free_days.
+
+    A frost day has a daily minimum below zero. The last spring frost is the
+    latest frost day in January-June, the first autumn frost the earliest in
+    July-December; frost_free_days counts the days strictly between them (null
+    when either is missing). One row per station-year with a counted reading.
+    """
+    days = daily_stats(filter_years(readings, first_year, last_year)).select(
+        "station", "date", year_of("date").alias("year"), month_of("date").alias("month"), "min_value")
+    frost = F.col("min_value") < 0
+    season = days.groupBy("station", "year").agg(
+        F.max(F.when(frost & (F.col("month") <= 6), F.col("date"))).alias("last_spring_frost"),
+        F.min(F.when(frost & (F.col("month") >= 7), F.col("date"))).alias("first_autumn_frost"))
+    gap = F.datediff("first_autumn_frost", "last_spring_frost") - 1
+    return season.withColumn("frost_free_days", gap.cast("int"))
+
+
+def station_anomaly_extremes(readings: DataFrame, k: int = 3, first_year: int = 1960, last_year: int = 2014,
+                             normal_first: int = 1961, normal_last: int = 1990) -> DataFrame:
+    """station, direction, rank, year, month, anomaly: per station, the k warmest
+    and k coldest months against the station's own normal (ties, to 1e-9, by year
+    and month).
+
+    The ranking window holds one station's months in one direction, a size set
+    by the calendar.
+    """
+    anomalies = station_monthly_anomaly(readings, first_year, last_year, normal_first, normal_last)
+    both = (anomalies.withColumn("direction", F.lit("warm"))
+            .unionByName(anomalies.withColumn("direction", F.lit("cold"))))
+    # Anomalies that differ only by summation noise (below 1e-9) count as tied.
+    signed = F.round(F.when(F.col("direction") == "warm", F.col("anomaly")).otherwise(-F.col("anomaly")), 9)
+    order = Window.partitionBy("station", "direction").orderBy(signed.desc(), "year", "month")
+    return (both.withColumn("rank", F.row_number().over(order).cast("int"))
+            .where(F.col("rank") <= k)
+            .select("station", "direction", "rank", "year", "month", "anomaly"))

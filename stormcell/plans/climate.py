@@ -157,3 +157,15 @@ def sample_readings(spark: SparkSession, folder: str, fraction: float = 0.1, see
 def station_monthly_anomaly(spark: SparkSession, folder: str) -> DataFrame:
     """Station-months of 1960-2014 against each station's 1961-1990 normal."""
     return means.station_monthly_anomaly(Tables(spark, folder).temperature_obs)
+
+
+def station_frost_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and year (1960-2014): last spring frost, first autumn frost and
+    the frost-free days between them."""
+    return means.station_frost_season(Tables(spark, folder).temperature_obs)
+
+
+def station_anomaly_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station, the three warmest and three coldest months (1960-2014) against
+    the station's own 1961-1990 normal."""
+    return means.station_anomaly_extremes(Tables(spark, folder).temperature_obs, k=3)
