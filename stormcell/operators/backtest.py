@@ -98,8 +98,11 @@ def backtest_predictions(temperature: DataFrame, stations: DataFrame,
 
     # Distance part: running totals per station on every evaluation day, weighted
     # by the distance kernel of each (source, target) pair that can carry weight.
-    per_station_day = rows.groupBy("station", "date").agg(F.sum("value").alias("sv"),
-                                                         F.count(F.lit(1)).alias("n"))
+    # Base aggregates are checkpointed once: each feeds several later steps,
+    # which then read the checkpoint instead of scanning the readings again.
+    per_station_day = (rows.groupBy("station", "date")
+                       .agg(F.sum("value").alias("sv"), F.count(F.lit(1)).alias("n"))
+                       .checkpoint(eager=True))
     station_asof = _running_as_of(per_station_day, "station", first_day, last_day)
     reach = max(underflow_limit(w) for w in distance_widths)
     pairs = (nearby_pairs(located, located, reach)
@@ -115,7 +118,7 @@ def backtest_predictions(temperature: DataFrame, stations: DataFrame,
                           F.sum(F.col("k") * F.col("n")).alias("den_d")))
 
     # Day part: pooled daily totals of the earlier days that can carry weight.
-    pooled = rows.groupBy("date").agg(F.sum("value").alias("sv"), F.count(F.lit(1)).alias("n"))
+    pooled = per_station_day.groupBy("date").agg(F.sum("sv").alias("sv"), F.sum("n").alias("n"))
     limit = max(underflow_limit(w) for w in day_widths)
     offsets = (temperature.sparkSession.range(1)
                .select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
@@ -130,7 +133,9 @@ def backtest_predictions(temperature: DataFrame, stations: DataFrame,
                      F.sum(F.col("kw") * F.col("n")).alias("den_t")))
 
     # Time-of-day part: running totals per reading time, paired with target times.
-    per_time_day = rows.groupBy("time", "date").agg(F.sum("value").alias("sv"), F.count(F.lit(1)).alias("n"))
+    per_time_day = (rows.groupBy("time", "date")
+                    .agg(F.sum("value").alias("sv"), F.count(F.lit(1)).alias("n"))
+                    .checkpoint(eager=True))
     time_asof = _running_as_of(per_time_day, "time", first_day, last_day)
     target_times = targets.select("day", "t_time").distinct()
     hour_part = (time_asof.join(target_times, "day")

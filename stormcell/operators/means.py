@@ -156,15 +156,21 @@ def station_anomaly_extremes(readings: DataFrame, k: int = 3, first_year: int =
     and k coldest months against the station's own normal (ties, to 1e-9, by year
     and month).
 
-    The ranking window holds one station's months in one direction, a size set
-    by the calendar.
+    Both rankings are windows over the same monthly series (one scan); a window
+    partition holds one station's months, a size set by the calendar.
     """
     anomalies = station_monthly_anomaly(readings, first_year, last_year, normal_first, normal_last)
-    both = (anomalies.withColumn("direction", F.lit("warm"))
-            .unionByName(anomalies.withColumn("direction", F.lit("cold"))))
     # Anomalies that differ only by summation noise (below 1e-9) count as tied.
-    signed = F.round(F.when(F.col("direction") == "warm", F.col("anomaly")).otherwise(-F.col("anomaly")), 9)
-    order = Window.partitionBy("station", "direction").orderBy(signed.desc(), "year", "month")
-    return (both.withColumn("rank", F.row_number().over(order).cast("int"))
-            .where(F.col("rank") <= k)
-            .select("station", "direction", "rank", "year", "month", "anomaly"))
+    key = F.round(F.col("anomaly"), 9)
+    warm = Window.partitionBy("station").orderBy(key.desc(), "year", "month")
+    cold = Window.partitionBy("station").orderBy(key.asc(), "year", "month")
+    ranked = (anomalies.withColumn("warm_rank", F.row_number().over(warm))
+              .withColumn("cold_rank", F.row_number().over(cold))
+              .where((F.col("warm_rank") <= k) | (F.col("cold_rank") <= k)))
+    picks = F.array_compact(F.array(
+        F.when(F.col("warm_rank") <= k, F.struct(F.lit("warm").alias("direction"),
+                                                 F.col("warm_rank").cast("int").alias("rank"))),
+        F.when(F.col("cold_rank") <= k, F.struct(F.lit("cold").alias("direction"),
+                                                 F.col("cold_rank").cast("int").alias("rank")))))
+    return (ranked.select("station", "year", "month", "anomaly", F.explode(picks).alias("p"))
+            .select("station", "p.direction", "p.rank", "year", "month", "anomaly"))
