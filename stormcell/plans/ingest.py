@@ -23,23 +23,29 @@ def parse_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Parse ``obs_lines`` into a readings table partitioned by feed and year,
     quarantine the rejects with their reason, and return the readings table.
 
-    Both outputs are replaced on every run, so a rerun after a stop ends with
-    the same tables and no line twice.
+    Lines are classified in one pass and written once, partitioned by status,
+    feed and year: ``status=ok`` is the readings table, ``status=rejected`` the
+    quarantine (original text and reason). The output is replaced on every run,
+    so a rerun after a stop ends with the same tables and no line twice.
     """
     lines = Tables(spark, folder).obs_lines
-    base = output_path(spark, "ingest", input_tag(folder))
-    readings_path, rejects_path = f"{base}/readings", f"{base}/rejects"
-    parsed = raw_lines.parse_reading_lines(lines).withColumn("year", year_of("date"))
-    # Rebalance lets adaptive execution gather each (feed, year) into few tasks,
+    path = output_path(spark, "ingest", input_tag(folder), "lines")
+    classified = raw_lines.classified_lines(lines).withColumn("year", year_of("date"))
+    # Rebalance lets adaptive execution gather each partition into few tasks,
     # splitting big ones, so partitions get a few well-sized files each.
-    (parsed.hint("rebalance", "feed", "year").write.mode("overwrite")
-     .partitionBy("feed", "year").parquet(readings_path))
-    raw_lines.reading_line_rejects(lines).write.mode("overwrite").parquet(rejects_path)
-    table = spark.read.parquet(readings_path)
+    (classified.hint("rebalance", "status", "feed", "year").write.mode("overwrite")
+     .partitionBy("status", "feed", "year").parquet(path))
+    table = spark.read.parquet(f"{path}/status=ok")
     return table.select("source", "line_no", F.col("feed").cast("string").alias("feed"),
                         "station", "date", "time", "value", "quality")
 
 
+def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejected lines written by ``parse_reading_lines``, with their reasons."""
+    path = output_path(spark, "ingest", input_tag(folder), "lines")
+    return spark.read.parquet(f"{path}/status=rejected").select("source", "line_no", "line", "reason")
+
+
 def reading_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines that cannot be parsed, each with the first rule it breaks."""
     return raw_lines.reading_line_rejects(Tables(spark, folder).obs_lines)

@@ -66,3 +66,29 @@ def reading_line_rejects(lines: DataFrame) -> DataFrame:
     """source, line_no, line, reason for every line that is not well formed."""
     return (classify_lines(lines).where(F.col("reason").isNotNull())
             .select("source", "line_no", "line", "reason"))
+
+
+def classified_lines(lines: DataFrame) -> DataFrame:
+    """Every line once, parsed or rejected: status ('ok' or 'rejected'), source,
+    line_no, feed, the typed fields (null when rejected), and for rejected lines
+    the original text and the reason.
+
+    One pass over the raw lines yields both the readings and the quarantine.
+    """
+    c = classify_lines(lines)
+    f = F.col("fields")
+    ok = F.col("reason").isNull()
+
+    def parsed(col: Column) -> Column:
+        return F.when(ok, col)
+
+    return c.select(
+        F.when(ok, "ok").otherwise("rejected").alias("status"),
+        "source", "line_no", feed_of(F.col("source")).alias("feed"),
+        parsed(f.getItem(0)).alias("station"),
+        parsed(F.to_date(f.getItem(1), "yyyy-MM-dd")).alias("date"),
+        parsed(f.getItem(2)).alias("time"),
+        parsed(f.getItem(3).cast("double")).alias("value"),
+        parsed(F.when(f.getItem(4) != "", f.getItem(4))).alias("quality"),
+        F.when(~ok, F.col("line")).alias("line"),
+        "reason")

@@ -95,3 +95,16 @@ def test_every_raw_line_lands_once(spark, data_root):
     assert both.count() == raw.count()
     assert both.exceptAll(raw.select("source", "line_no")).count() == 0
     assert parsed.join(rejected, ["source", "line_no"]).count() == 0
+
+
+def test_parse_job_writes_readings_and_quarantine_in_one_pass(spark, data_root):
+    from stormcell.plans import ingest
+
+    folder = f"{data_root}/odd"
+    raw = read_table(spark, folder, "obs_lines")
+    readings = ingest.parse_reading_lines(spark, folder)
+    quarantine = ingest.quarantined_lines(spark, folder)
+    expected = lines.reading_line_rejects(raw)
+    assert quarantine.exceptAll(expected).count() == 0 and expected.exceptAll(quarantine).count() == 0
+    assert readings.count() + quarantine.count() == raw.count()
+    assert readings.exceptAll(lines.parse_reading_lines(raw)).count() == 0
