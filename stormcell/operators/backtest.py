@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from stormcell.functions.geo import nearby_pairs
 from stormcell.functions.kernels import gaussian, hour_gap_between, seconds_of_day, underflow_limit
 from stormcell.operators.joins import bounded_broadcast
+from stormcell.session import materialize
 
 EVALUATION_WINDOW = ("2014-01-01", "2014-12-31")
 DISTANCE_WIDTHS = (50.0, 100.0, 200.0)
@@ -100,9 +101,8 @@ def backtest_predictions(temperature: DataFrame, stations: DataFrame,
     # by the distance kernel of each (source, target) pair that can carry weight.
     # Base aggregates are checkpointed once: each feeds several later steps,
     # which then read the checkpoint instead of scanning the readings again.
-    per_station_day = (rows.groupBy("station", "date")
-                       .agg(F.sum("value").alias("sv"), F.count(F.lit(1)).alias("n"))
-                       .checkpoint(eager=True))
+    per_station_day = materialize(rows.groupBy("station", "date")
+                                  .agg(F.sum("value").alias("sv"), F.count(F.lit(1)).alias("n")))
     station_asof = _running_as_of(per_station_day, "station", first_day, last_day)
     reach = max(underflow_limit(w) for w in distance_widths)
     pairs = (nearby_pairs(located, located, reach)
@@ -133,9 +133,8 @@ def backtest_predictions(temperature: DataFrame, stations: DataFrame,
                      F.sum(F.col("kw") * F.col("n")).alias("den_t")))
 
     # Time-of-day part: running totals per reading time, paired with target times.
-    per_time_day = (rows.groupBy("time", "date")
-                    .agg(F.sum("value").alias("sv"), F.count(F.lit(1)).alias("n"))
-                    .checkpoint(eager=True))
+    per_time_day = materialize(rows.groupBy("time", "date")
+                               .agg(F.sum("value").alias("sv"), F.count(F.lit(1)).alias("n")))
     time_asof = _running_as_of(per_time_day, "time", first_day, last_day)
     target_times = targets.select("day", "t_time").distinct()
     hour_part = (time_asof.join(target_times, "day")

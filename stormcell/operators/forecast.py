@@ -25,7 +25,7 @@ from stormcell.functions.geo import haversine_km, nearby_pairs
 from stormcell.functions.kernels import gaussian, hour_gap, underflow_limit
 from stormcell.operators.joins import bounded_broadcast
 from stormcell.operators.readings import history_before
-from stormcell.session import work_dir
+from stormcell.session import materialize
 
 # Default target: a point, a day and eleven times of day (04:00 to 22:00 every
 # two hours, then midnight of the same date).
@@ -166,12 +166,11 @@ def regional_forecast_grid(temperature: DataFrame, stations: DataFrame, region:
             .join(bounded_broadcast(located.select("station")), "station", "left_semi"))
     u = (gaussian(F.datediff(F.lit(day), F.col("date")).cast("double"), widths.days)
          + gaussian(hour_gap(F.col("time"), time, hour_mode), widths.hours))
-    # One row per station; checkpointed so the totals and the pairs share one pass.
-    work_dir(temperature.sparkSession)
-    per_station = (rows.withColumn("u", u).groupBy("station")
-                   .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sv"),
-                        F.sum("u").alias("su"), F.sum(F.col("u") * F.col("value")).alias("suv"))
-                   .checkpoint(eager=True))
+    # One row per station, computed once for both the totals and the pairs.
+    per_station = materialize(
+        rows.withColumn("u", u).groupBy("station")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sv"),
+             F.sum("u").alias("su"), F.sum(F.col("u") * F.col("value")).alias("suv")))
     totals = per_station.select(F.struct(F.sum("su").alias("u"), F.sum("suv").alias("uv"))).scalar()
     total_u, total_uv = totals.getField("u"), totals.getField("uv")
     sources = per_station.join(bounded_broadcast(located), "station")

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormcell.session import work_dir
-
 # Largest number of rows a dimension side may have before it is shipped to every
 # executor. Station registers, region lists and month lookups are far below it.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -15,17 +13,14 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The side is first checkpointed (eagerly, to the shared checkpoint folder), so
-    a side derived by an aggregation is computed once for both the size check
-    and the join, and a later run never reuses stale cached rows. Counting reads
-    at most ``max_rows + 1`` rows of the checkpoint. Above the limit the
-    checkpointed side is returned unmarked: Spark plans a shuffle join, where
-    adaptive execution may still broadcast it or split skewed partitions.
+    The check reads at most ``max_rows + 1`` rows of the side. Sides passed here
+    are station lists, lookup keys or per-station results: small relations whose
+    second evaluation by the join costs little. Above the limit the side is
+    returned unmarked, and Spark plans a shuffle join, where adaptive execution
+    may still broadcast it or split skewed partitions.
     """
-    work_dir(df.sparkSession)  # a checkpoint folder must be set
-    kept = df.checkpoint(eager=True)
-    n = kept.limit(max_rows + 1).count()
-    return F.broadcast(kept) if n <= max_rows else kept
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def station_ids(stations: DataFrame) -> DataFrame:

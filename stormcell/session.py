@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: adaptive execution re-plans joins and
 # shuffle sizes at run time and splits skewed join partitions.
@@ -83,3 +84,18 @@ LAYOUT_VERSION = "3"
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared work folder, e.g. ``output_path(spark, 'reports', 'x')``."""
     return "/".join([work_dir(spark), "stormcell", f"v{LAYOUT_VERSION}", *parts])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep the result in the shared checkpoint folder.
+
+    An eager checkpoint alone would run the plan twice (once to count, once to
+    write the files); caching first lets the write read the computed rows. The
+    cache is released afterwards, so no stale copy outlives the call, and the
+    returned DataFrame no longer depends on its inputs.
+    """
+    work_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return kept

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stormcell.functions.calendar import month_of, year_of
 from stormcell.operators.quality import READING_COLUMNS, READING_KEY, latest_per_key
-from stormcell.session import work_dir
+from stormcell.session import materialize
 
 PARTITIONS = ["year", "month"]
 
@@ -34,11 +34,6 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    work_dir(df.sparkSession)  # makes sure a checkpoint folder is set
-    return df.checkpoint(eager=True)
-
-
 def _write_partitions(df: DataFrame, path: str, keys: list[str]) -> None:
     """Replace the partitions present in ``df``.
 
@@ -70,9 +65,9 @@ def merge_latest(spark: SparkSession, rows: DataFrame, path: str) -> None:
     fresh = latest_per_key(rows).withColumns({"year": year_of("date"), "month": month_of("date")})
     existing = read_if_exists(spark, path)
     if existing is not None:
-        fresh = _materialize(fresh)
+        fresh = materialize(fresh)
         old = _touched(existing, fresh).select(*READING_COLUMNS, *PARTITIONS)
-        fresh = _materialize(latest_per_key(old.unionByName(fresh), extra=PARTITIONS))
+        fresh = materialize(latest_per_key(old.unionByName(fresh), extra=PARTITIONS))
     _write_partitions(fresh.select(*READING_COLUMNS, *PARTITIONS), path, READING_KEY)
 
 
@@ -86,10 +81,10 @@ def merge_replace(spark: SparkSession, updates: DataFrame, path: str, keys: list
     existing = read_if_exists(spark, path)
     columns = fresh.columns
     if existing is not None:
-        fresh = _materialize(fresh)
+        fresh = materialize(fresh)
         old = _touched(existing, fresh) if partitioned else existing
         kept = old.select(*columns).join(fresh.select(*keys), keys, "left_anti")
-        fresh = _materialize(kept.unionByName(fresh))
+        fresh = materialize(kept.unionByName(fresh))
     if partitioned:
         _write_partitions(fresh, path, keys)
     else:
