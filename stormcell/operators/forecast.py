@@ -8,8 +8,8 @@ target day, and hours between the reading's time of day and the target time.
 Only the hour weight depends on the target time. So readings are first reduced
 per time of day (a hash aggregate with map-side combine, at most 86,400 groups),
 keeping ``n``, ``sum(v)``, ``sum(u)`` and ``sum(u*v)`` where ``u`` is the part of
-the weight that does not depend on the target time. Every target time is then
-evaluated over those few rows in one global aggregate: one scan of the readings
+the weight that does not depend on the target time. Those few rows are then
+paired with the target times and summed per target: one scan of the readings
 answers all target times.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormcell.functions.geo import haversine_km, nearby_pairs
-from stormcell.functions.kernels import gaussian, hour_gap, underflow_limit
+from stormcell.functions.kernels import gaussian, hour_gap, hour_gap_between, seconds_of_day, underflow_limit
 from stormcell.operators.joins import bounded_broadcast
 from stormcell.operators.readings import history_before
 from stormcell.session import materialize
@@ -117,21 +117,21 @@ def forecast(temperature: DataFrame, stations: DataFrame, latitude: float = TARG
     """
     history = _history(temperature, stations, latitude, longitude, _as_date(day), widths, swap_axes)
     sums = time_of_day_sums(history, combine)
-    cells = []
-    for i, target in enumerate(times):
-        k_hour = gaussian(hour_gap(F.col("time"), target, hour_mode), widths.hours)
-        if combine == "sum":
-            num = F.col("suv") + k_hour * F.col("sv")
-            den = F.col("su") + k_hour * F.col("n")
-        else:
-            num = k_hour * F.col("suv")
-            den = k_hour * F.col("su")
-        cells += [F.sum(num).alias(f"num{i}"), F.sum(den).alias(f"den{i}")]
-    totals = sums.agg(*cells)
-    rows = F.array(*[F.struct(F.lit(t).alias("time"),
-                              _prediction(F.col(f"num{i}"), F.col(f"den{i}")).alias("prediction"))
-                     for i, t in enumerate(times)])
-    return totals.select(F.inline(rows))
+    # Every time-of-day row meets every target time: at most 86,400 x len(times)
+    # rows, however many readings there are.
+    per_target = sums.select("*", F.explode(F.lit(list(times))).alias("target"))
+    k_hour = gaussian(hour_gap_between(F.col("time"), seconds_of_day(F.col("target")), hour_mode), widths.hours)
+    if combine == "sum":
+        num = F.col("suv") + k_hour * F.col("sv")
+        den = F.col("su") + k_hour * F.col("n")
+    else:
+        num = k_hour * F.col("suv")
+        den = k_hour * F.col("su")
+    totals = per_target.groupBy("target").agg(F.sum(num).alias("num"), F.sum(den).alias("den"))
+    # Each target time gets a row, with a null prediction when nothing was read.
+    targets = temperature.sparkSession.range(1).select(F.explode(F.lit(list(times))).alias("target"))
+    return (targets.join(totals, "target", "left")
+            .select(F.col("target").alias("time"), _prediction(F.col("num"), F.col("den")).alias("prediction")))
 
 
 def forecast_sum_kernel(temperature: DataFrame, stations: DataFrame, **kwargs) -> DataFrame:
