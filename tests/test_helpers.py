@@ -41,3 +41,32 @@ def test_heavier_than_join_equals_subquery(spark, data_root):
     a, b = retail.parts_heavier_than(parts), retail.parts_heavier_than_join(parts)
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
     assert retail.parts_heavier_than_join(parts, part_id=-1).count() == 0
+
+
+def test_scale_conf_sizes_partitions():
+    from stormcell.session import scale_conf
+
+    conf = scale_conf(100 * 1024 ** 4, executor_cores=4000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+    assert int(scale_conf(1024, executor_cores=8)["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_distance_on_readings_drops_unknown_and_unlocated_stations(spark):
+    from conftest import make_stations
+    from stormcell.operators.forecast import with_station_distance
+
+    st = make_stations(spark, [("1", 58.4274, 14.826), ("2", None, None)])
+    r = make_readings(spark, [("1", "2000-01-01", "00:00:00", 1.0), ("2", "2000-01-01", "00:00:00", 2.0),
+                              ("3", "2000-01-01", "00:00:00", 3.0)])
+    rows = with_station_distance(r, st).collect()
+    assert [(x["station"], x["distance_km"]) for x in rows] == [("1", 0.0)]
+
+
+def test_region_restriction_never_doubles_readings(spark):
+    from conftest import make_stations
+    from stormcell.operators.readings import restrict_to_region
+
+    region = make_stations(spark, [("1", 58.0, 15.0), ("1", 58.0, 15.0), ("9", 58.0, 15.0)])
+    r = make_readings(spark, [("1", "2000-01-01", "00:00:00", 1.0), ("1", "2000-01-01", "00:00:00", 1.0),
+                              ("2", "2000-01-01", "00:00:00", 2.0)])
+    assert restrict_to_region(r, region).count() == 2
