@@ -147,3 +147,16 @@ def test_forecast_matches_direct_weighting(spark, data_root):
         assert fast[time] == pytest.approx(row["p"], rel=1e-9)
     lo_hi = t.where(F.col("date") < F.lit(dt.date(2013, 7, 4))).agg(F.min("value"), F.max("value")).first()
     assert all(lo_hi[0] <= p <= lo_hi[1] for p in fast.values())
+
+
+def test_frost_season(spark):
+    # Made-up daily readings for one station-year; station 2 has no frost at all.
+    r = make_readings(spark, [
+        ("1", "2000-03-01", "06:00:00", -2.0), ("1", "2000-05-20", "06:00:00", -0.1),
+        ("1", "2000-05-20", "12:00:00", 8.0), ("1", "2000-06-30", "06:00:00", 0.0),
+        ("1", "2000-07-02", "06:00:00", 10.0), ("1", "2000-10-03", "06:00:00", -1.5),
+        ("1", "2000-11-01", "06:00:00", -5.0), ("1", "2000-12-01", "06:00:00", None),
+        ("2", "2000-06-01", "06:00:00", 12.0)])
+    got = {row["station"]: tuple(row)[2:] for row in means.station_frost_season(r).collect()}
+    assert got["1"] == (dt.date(2000, 5, 20), dt.date(2000, 10, 3), 135)
+    assert got["2"] == (None, None, None)
