@@ -98,7 +98,8 @@ def upsert_current(spark: SparkSession, readings: DataFrame, path: str,
     Only rows loaded after the highest ``loaded_at`` already applied (kept in
     ``<path>/_progress``) and at or before ``cutoff`` are read. The progress mark
     is written after the merge, so a stop in between only re-applies rows, which
-    the idempotent merge absorbs.
+    the idempotent merge absorbs. A cutoff limits what this run applies; it does
+    not roll back rows an earlier run applied (use a new path for an as-of view).
     """
     progress_path = f"{path}/_progress"
     rows = readings.where(F.col("time").isNotNull())
