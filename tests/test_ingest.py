@@ -108,3 +108,40 @@ def test_parse_job_writes_readings_and_quarantine_in_one_pass(spark, data_root):
     assert quarantine.exceptAll(expected).count() == 0 and expected.exceptAll(quarantine).count() == 0
     assert readings.count() + quarantine.count() == raw.count()
     assert readings.exceptAll(lines.parse_reading_lines(raw)).count() == 0
+
+
+def test_register_issues_once_per_rule(spark):
+    from stormcell.operators.quality import station_register_issues
+    from stormcell.sources.tables import STATIONS_SCHEMA
+
+    # Made-up register rows: one clean, one per rule, one breaking two rules, one listed twice.
+    start, end = dt.datetime(1990, 1, 1), dt.datetime(1980, 1, 1)
+    rows = [("1", "Clean", 2.0, 58.0, 15.0, start, None, 10.0),
+            ("2", "NoCoords", 2.0, None, 15.0, start, None, 10.0),
+            ("3", "Far", 2.0, 40.0, 15.0, start, None, 10.0),
+            ("4", "Backwards", 2.0, 58.0, 15.0, start, end, 10.0),
+            ("5", "\tTabbed", 2.0, 58.0, 30.0, start, None, 10.0),
+            ("6", "Twice ", 2.0, 58.0, 15.0, start, None, 10.0),
+            ("6", "Twice ", 2.0, 58.0, 15.0, start, None, 10.0)]
+    got = sorted(tuple(r) for r in station_register_issues(spark.createDataFrame(rows, STATIONS_SCHEMA)).collect())
+    assert got == [("2", "missing_coordinates"), ("3", "outside_box"), ("4", "inverted_period"),
+                   ("5", "outside_box"), ("5", "untrimmed_name"), ("6", "untrimmed_name")]
+
+
+def test_lateness_does_not_depend_on_session_time_zone(spark, data_root):
+    from stormcell.operators.quality import late_arrival_counts, reading_quality_summary
+
+    folder = f"{data_root}/odd"
+    t, st = read_table(spark, folder, "temperature_obs"), read_table(spark, folder, "weather_stations")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            late = sorted(tuple(r) for r in late_arrival_counts(t).collect())
+            summary = sorted(tuple(r) for r in reading_quality_summary(t, st)
+                             .select("station", "n_late", "n_outside_period").collect())
+            results.append((late, summary))
+        assert results[0] == results[1] == results[2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
