@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -41,9 +42,9 @@ def _norm(value):
         if math.isnan(value):
             return ("nan",)
         return value + 0.0
-    if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
-        return value.replace(tzinfo=None) if value.utcoffset() is None else value.astimezone(
-            __import__("datetime").timezone.utc).replace(tzinfo=None)
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        # DuckDB returns zone-aware instants; Spark returns naive UTC times here.
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return value
 
 
