@@ -70,3 +70,18 @@ def test_region_restriction_never_doubles_readings(spark):
     r = make_readings(spark, [("1", "2000-01-01", "00:00:00", 1.0), ("1", "2000-01-01", "00:00:00", 1.0),
                               ("2", "2000-01-01", "00:00:00", 2.0)])
     assert restrict_to_region(r, region).count() == 2
+
+
+def test_command_line_runner_writes_a_job(spark, data_root):
+    import os
+    import subprocess
+    import sys
+
+    out = tempfile.mkdtemp(prefix="cli-") + "/yearly"
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo)
+    subprocess.run([sys.executable, "-m", "stormcell", "yearly_extremes", f"{data_root}/sf0.001",
+                    "--out", out, "--master", "local[2]"], check=True, env=env, timeout=600,
+                   capture_output=True)
+    written = spark.read.parquet(out)
+    assert written.columns == ["year", "max_value", "min_value"] and written.count() > 0
