@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stormcell.llm.lookup import split_by_key
 from stormcell.llm.scratch import keep
 
 FAN_IN = 16
@@ -70,10 +71,13 @@ def exact_duplicates(docs: DataFrame, fan_in: int = FAN_IN, largest: bool = True
 
 def drop_exact_duplicates(docs: DataFrame, fan_in: int = FAN_IN, largest: bool = True) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns. One row of each text remains."""
-    found = exact_duplicates(docs, fan_in, largest).where("kept")
-    row_key = F.concat_ws(":", "text_sha256", F.coalesce(F.col("doc_id").cast("string"), F.lit("null")))
-    stays = keep(found.select(row_key.alias("_row_key")), "kept")
-    marked = docs.withColumn("_row_key", F.concat_ws(
-        ":", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256), F.coalesce(F.col("doc_id").cast("string"), F.lit("null"))))
-    # The join has already placed equal keys together, so the last step moves nothing.
-    return marked.join(stays, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+    rows = keep(digested(docs).withColumn("row", F.monotonically_increasing_id()), "digests")
+    copied = keep(merge_runs(rows, fan_in, largest).where("size > 1")
+                  .select(F.lower(F.hex("digest")).alias("_digest"), F.col("best.doc_id").alias("_stays"), F.lit(True).alias("_copied")), "copied-texts")
+    marked = docs.withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).withColumn("_hash", F.xxhash64("_digest"))
+    suspects, rest = split_by_key(marked, "_hash", copied.select(F.xxhash64("_digest").alias("_hash")))
+    checked = suspects.join(copied, "_digest", "left").where(F.isnull("_copied") | F.col("doc_id").eqNullSafe(F.col("_stays")))
+    # Copies are gone now. Only rows that repeat id and text are left to drop, and a shuffle
+    # of its own for them lets Spark split a text with very many copies in the join above.
+    single = checked.drop("_stays", "_copied").repartition("_digest").dropDuplicates(["_digest"])
+    return single.select(rest.columns).union(rest).drop("_digest", "_hash")

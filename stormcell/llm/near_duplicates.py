@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormcell.llm.components import connected_components
+from stormcell.llm.lookup import split_by_key
 from stormcell.llm.scratch import keep, partitions
 from stormcell.llm.words import Words, chunks, mix
 
@@ -199,8 +200,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, tiles: int = TILES,
              .withColumn("group", F.xxhash64("cluster", "band", F.least("block", "other"), F.greatest("block", "other"))))
     columns = ["group", "cluster", "node", "doc_id", "text_hash"]
     wanted = small.select(columns).union(large.select(columns))
-    same = (source["text_hash"] == wanted["text_hash"]) & source["doc_id"].eqNullSafe(wanted["doc_id"])
-    brought = source.join(wanted, same).select("group", "cluster", "node", "text").dropDuplicates(["group", "node"])
+    texts, _ = split_by_key(source, "text_hash", members)
+    same = (texts["text_hash"] == wanted["text_hash"]) & texts["doc_id"].eqNullSafe(wanted["doc_id"])
+    brought = texts.join(wanted, same).select("group", "cluster", "node", "text").dropDuplicates(["group", "node"])
     links = brought.groupBy("group").applyInArrow(intersect, "a long, b long")
     roots = connected_components(links)
 
@@ -224,6 +226,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     found = near_duplicates(docs, percent)
     key = ["doc_id", "text_hash"]
     gone = keep(found.groupBy(key).agg(F.max("representative").alias("stays")).where("NOT stays")
-                .select(F.col("doc_id").alias("_gone_id"), F.col("text_hash").alias("_gone_hash")), "near-copies")
-    marked = docs.withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    return marked.join(gone, (marked["_hash"] == gone["_gone_hash"]) & marked["doc_id"].eqNullSafe(gone["_gone_id"]), "left_anti").drop("_hash")
+                .select(F.col("doc_id").alias("_gone_id"), F.col("text_hash").alias("_hash")), "near-copies")
+    suspects, rest = split_by_key(docs.withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit("")))), "_hash", gone)
+    same = (suspects["_hash"] == gone["_hash"]) & suspects["doc_id"].eqNullSafe(gone["_gone_id"])
+    return suspects.join(gone, same, "left_anti").union(rest).drop("_hash")
