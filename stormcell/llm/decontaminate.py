@@ -25,8 +25,8 @@ from stormcell.llm.words import Words, chunks, mix
 
 MOST_EDITS = 0.2
 LEAST_WORDS = 5
-REPETITIONS = 16
-SAMPLED = 4
+REPETITIONS = 12
+SAMPLED = 6
 BLOCK_ITEMS = 20_000
 SIZE_STEP = 1.15
 SCHEMA = "doc_id long, item_id long, distance long, first_word long, n_words long"
@@ -39,17 +39,24 @@ class Item:
     words: np.ndarray
 
 
-def embed(windows: np.ndarray, length: int, seed: int, places: list[int]) -> np.ndarray:
-    """Keys made of the embedding's words at ``places``, for every row of ``windows``."""
-    n = len(windows)
-    padded = np.hstack([windows, np.zeros((n, 1), U)])
-    at, row, key = np.zeros(n, np.int64), np.arange(n), np.zeros(n, U)
+def step_bits(n_words: int, steps: int, seed: int) -> np.ndarray:
+    """For each step a random bit for each word number; the number after the last, which ends a window, stays."""
+    bits = np.random.default_rng(seed).integers(0, 2, (steps, n_words + 1), np.int8)
+    bits[:, -1] = 0
+    return bits
+
+
+def embed(windows: np.ndarray, bits: np.ndarray, places: list[int]) -> np.ndarray:
+    """Keys made of the embedding's words at ``places``, for every row of ``windows`` (word numbers)."""
+    n, size = windows.shape
+    flat = np.hstack([windows, np.full((n, 1), bits.shape[1] - 1, windows.dtype)]).ravel()
+    at, key = np.arange(0, n * (size + 1), size + 1), np.zeros(n, U)
     wanted = set(places)
     for step in range(max(places) + 1):
-        word = padded[row, np.minimum(at, length)]
+        word = flat[at]
         if step in wanted:
-            key = mix(key ^ word, 7)
-        at += (mix(word, 1000 * seed + step + 1) >> U(63)).astype(np.int64)
+            key = mix(key ^ word.astype(U), 7)
+        at += bits[step][word]
     return key
 
 
@@ -83,16 +90,17 @@ class Finder:
         by_size: dict[int, list[int]] = {}
         for k, item in enumerate(self.items):
             by_size.setdefault(int(SIZE_STEP ** int(np.log(len(item.words)) / np.log(SIZE_STEP) + 1e-9) + 1e-9), []).append(k)
-        #: For each window size, the repetitions: seed, places, sorted keys and their items.
+        #: For each window size, the repetitions: bits, places, sorted keys and their items.
         self.tables = {}
         for size, members in by_size.items():
-            windows = np.array([self.items[k].words[:size] for k in members])
+            windows = np.searchsorted(self.vocabulary, np.array([self.items[k].words[:size] for k in members]))
             rounds = []
             for r in range(repetitions):
-                places = sorted(draw.choice(2 * size - 2, min(sampled, 2 * size - 2), replace=False).tolist())
-                keys = embed(windows, size, r, places)
+                places = sorted(draw.choice(size, min(sampled, size), replace=False).tolist())
+                bits = step_bits(len(self.vocabulary) + 1, places[-1] + 1, 1000 * size + r)
+                keys = embed(windows, bits, places)
                 order = np.argsort(keys, kind="stable")
-                rounds.append((r, places, keys[order], np.array(members)[order]))
+                rounds.append((bits, places, keys[order], np.array(members)[order]))
             self.tables[size] = rounds
 
     def allowed(self, item: Item) -> int:
@@ -103,7 +111,10 @@ class Finder:
         if not self.items or not len(words.hashes):
             return set()
         place = np.minimum(np.searchsorted(self.vocabulary, words.hashes), len(self.vocabulary) - 1)
-        seen = np.concatenate([[0], np.cumsum(self.vocabulary[place] == words.hashes)])
+        known = self.vocabulary[place] == words.hashes
+        # Words that no item has share one number after those of the vocabulary.
+        numbers = np.where(known, place, len(self.vocabulary)).astype(np.int32)
+        seen = np.concatenate([[0], np.cumsum(known)])
         end = np.repeat(words.first[1:], np.diff(words.first))
         found = set()
         for size, rounds in self.tables.items():
@@ -111,13 +122,13 @@ class Finder:
             if last <= 0:
                 continue
             first = np.arange(last)
-            known = seen[size:] - seen[:last]
-            first = first[(first + size <= end[:last]) & (known >= size - int(self.most_edits * size * SIZE_STEP) - 1)]
+            enough = seen[size:] - seen[:last] >= size - int(self.most_edits * size * SIZE_STEP) - 1
+            first = first[(first + size <= end[:last]) & enough]
             if not len(first):
                 continue
-            windows = words.hashes[first[:, None] + np.arange(size)]
-            for seed, places, keys, members in rounds:
-                own = embed(windows, size, seed, places)
+            windows = np.lib.stride_tricks.sliding_window_view(numbers, size)[first]
+            for bits, places, keys, members in rounds:
+                own = embed(windows, bits, places)
                 low, high = np.searchsorted(keys, own, "left"), np.searchsorted(keys, own, "right")
                 for at in np.flatnonzero(high > low).tolist():
                     found.update((int(first[at]), int(k)) for k in members[low[at]: high[at]])

@@ -10,9 +10,15 @@ from stormcell.llm import (decontaminate, exact_dedup, near_duplicates, packing,
                            token_files, toxicity, warc)
 
 
+BATCH_ROWS = 1_000
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the folder. Python workers are told where this library lies, unless the session says so."""
+    """A table of the folder. Python workers are told where this library lies, unless the session says so,
+    and get fewer rows at a time than Spark's default, since texts can be long."""
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(rows, str(min(BATCH_ROWS, int(spark.conf.get(rows)))))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

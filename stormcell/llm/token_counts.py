@@ -43,7 +43,7 @@ def read_pieces(path: str) -> list[tuple[str, float]]:
 class UnigramCounter:
     """Counts the pieces of the best segmentation of a text."""
 
-    def __init__(self, pieces: list[tuple[str, float]], most: int = 1_000_000):
+    def __init__(self, pieces: list[tuple[str, float]], most: int = 400_000):
         import ahocorasick
 
         self.automaton = ahocorasick.Automaton()

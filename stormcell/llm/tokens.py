@@ -12,7 +12,8 @@ import re
 
 import numpy as np
 
-PARTS = re.compile(r"\s*\S+|\s+")
+#: A full stop or comma after a word of letters is a part of its own, so the word is known with and without it.
+PARTS = re.compile(r"\s*[^\W\d_]+(?=[.,]?(?:\s|$))|[.,](?=\s|$)|\s*\S+|\s+")
 #: White space for Python but not for the tokenizer's own splitting.
 UNSURE = "\x1c\x1d\x1e\x1f"
 LONGEST_KEPT = 64

@@ -14,7 +14,7 @@ import pyarrow as pa
 U = np.uint64
 BASE = pow(0x9E3779B97F4A7C15, 1, 1 << 64) | 1
 INVERSE = pow(BASE, -1, 1 << 64)
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
