@@ -63,7 +63,8 @@ class Words:
         n = len(self.hashes)
         out = np.zeros(n, U)
         for i in range(size):
-            out[: n - i] = (out[: n - i] + self.hashes[i:]) * U(BASE)
+            left = max(n - i, 0)
+            out[:left] = (out[:left] + self.hashes[i:]) * U(BASE)
         last = np.repeat(self.first[1:], np.diff(self.first)) - size
         return mix(out), np.arange(n) <= last
 
