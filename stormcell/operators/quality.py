@@ -62,7 +62,7 @@ def _outside_period(date: Column) -> Column:
 
 def _late(date: Column, loaded_at: Column, lag_days: int) -> Column:
     # More than lag_days after the start of the reading's date, in UTC.
-    return F.unix_seconds(loaded_at) - F.unix_date(date).cast("long") * 86400 > lag_days * 86400
+    return F.unix_micros(loaded_at) - F.unix_date(date).cast("long") * 86_400_000_000 > lag_days * 86_400_000_000
 
 
 def reading_quality_summary(temperature: DataFrame, stations: DataFrame, lag_days: int = 30) -> DataFrame:

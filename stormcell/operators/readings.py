@@ -78,9 +78,14 @@ def regional_readings(readings: DataFrame, region: DataFrame) -> DataFrame:
 
 
 def sample_readings(readings: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Bernoulli sample without replacement: each row is kept with ``fraction``
-    probability, repeatably for one seed over the same input."""
-    return readings.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample without replacement: each row is kept with ``fraction`` probability.
+
+    ``readings`` must be read from files. Chance comes from the seed and a row's place in
+    its file, so the same files give the same rows however the scan is split, and repeated
+    rows are kept or left independently.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 52))
+    return readings.where(draw < F.lit(int(fraction * (1 << 52))))
 
 
 def restrict_to_region(readings: DataFrame, region: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def reading_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def _current(spark: SparkSession, folder: str, feed: str, cutoff: dt.datetime | None) -> DataFrame:
     readings = getattr(Tables(spark, folder), f"{feed}_obs")
-    path = output_path(spark, "current", feed, input_tag(folder))
+    as_of = "all" if cutoff is None else f"until-{cutoff:%Y%m%dT%H%M%S%f%z}"
+    path = output_path(spark, "current", feed, input_tag(folder), as_of)
     return upsert_current(spark, readings, path, cutoff)
 
 

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcell.operators.quality import READING_COLUMNS
 from stormcell.plans.common import input_tag
 from stormcell.session import output_path
-from stormcell.sources.current import read_if_exists
+from stormcell.sources.current import current_table, latest_batch_table
 from stormcell.streaming import jobs
 from stormcell.streaming.deliveries import read_deliveries
 
@@ -31,8 +30,9 @@ def _temperature_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def stream_current_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Stream temperature deliveries into the current-readings table and return it."""
     table, checkpoint = _locations(spark, "current_readings", folder)
-    jobs.stream_current_readings(_temperature_deliveries(spark, folder), table, checkpoint)
-    return spark.read.parquet(table).select(*READING_COLUMNS)
+    deliveries = _temperature_deliveries(spark, folder)
+    jobs.stream_current_readings(deliveries, table, checkpoint)
+    return current_table(spark, table, spark.createDataFrame([], deliveries.schema))
 
 
 def stream_monthly_exceedance(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,7 @@ def stream_monthly_exceedance(spark: SparkSession, folder: str) -> DataFrame:
     return them."""
     table, checkpoint = _locations(spark, "monthly_exceedance", folder)
     jobs.stream_monthly_exceedance(_temperature_deliveries(spark, folder), table, checkpoint)
-    result = read_if_exists(spark, table)
+    result = latest_batch_table(spark, table, ["year", "month"])
     if result is None:
         return spark.createDataFrame([], "year int, month int, n bigint")
     return result.select("year", "month", "n")
@@ -50,7 +50,7 @@ def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Stream temperature deliveries into daily station summaries and return them."""
     table, checkpoint = _locations(spark, "daily_summary", folder)
     jobs.stream_daily_summary(_temperature_deliveries(spark, folder), table, checkpoint)
-    result = read_if_exists(spark, table)
+    result = latest_batch_table(spark, table, ["station", "date"])
     if result is None:
         return spark.createDataFrame(
             [], "station string, date date, min_value double, max_value double, midrange double, mean double")

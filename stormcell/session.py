@@ -78,7 +78,7 @@ def work_dir(spark: SparkSession) -> str:
 
 # Version of the on-disk layout of written tables. Tables written under another
 # layout version are never read or merged into; a layout change starts afresh.
-LAYOUT_VERSION = "3"
+LAYOUT_VERSION = "4"
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:

@@ -1,126 +1,81 @@
-"""Persistent result tables that are merged into, batch by batch.
+"""Persistent result tables that grow batch by batch and lose nothing.
 
-Tables are Parquet folders partitioned by ``year`` and ``month`` of ``date``
-(or unpartitioned for small summaries). A merge reads only the partitions the
-incoming rows touch, resolves them together with the incoming rows, and
-replaces exactly those partitions (dynamic partition overwrite). Every merge is
-idempotent: applying the same rows again leaves the same table, which is what
-makes a replayed batch after a failure harmless.
-
-The resolved rows are checkpointed to the shared checkpoint folder before the
-write, so the write never reads the partitions it replaces.
+Every batch is written to a folder of its own below the table's path and counts once
+Spark has marked it finished with ``_SUCCESS``. Nothing that an earlier batch wrote is
+ever replaced, so a stop at any point leaves the table as it was, and a replayed batch
+overwrites only its own folder. Readers take the winning row of each key over all
+finished batches, which does not depend on the order or size of the batches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormcell.functions.calendar import month_of, year_of
-from stormcell.operators.quality import READING_COLUMNS, READING_KEY, latest_per_key
-from stormcell.session import materialize
+from stormcell.operators.quality import READING_COLUMNS, latest_per_key
 
-PARTITIONS = ["year", "month"]
 
+def finished_batches(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folders of the table's finished batches by number."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = [status.getPath().getParent() for status in found]
+    return {int(f.getName().removeprefix("batch=")): f.toString() for f in folders}
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
+def write_batch(rows: DataFrame, path: str, number: int, order: list[str]) -> None:
+    """Write one batch, sorted so that a reader can skip files by the first columns of ``order``."""
+    (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+     .write.mode("overwrite").parquet(f"{path}/batch={number}"))
 
-def _write_partitions(df: DataFrame, path: str, keys: list[str]) -> None:
-    """Replace the partitions present in ``df``.
 
-    Rows are range-partitioned on (year, month, keys): every task receives a
-    contiguous, similarly sized slice of the key order, so a partition is
-    written by the few tasks whose slices cover it (a busy month is split over
-    several tasks), and files come out sorted by key. Range partitioning works
-    the same inside streaming micro-batches, where adaptive execution is off.
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """All rows of finished batches with their ``batch`` number, or None before the first one.
+
+    A damaged batch raises an error when it is read.
     """
-    (df.repartitionByRange(*PARTITIONS, *keys).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path))
+    folders = finished_batches(spark, path)
+    return spark.read.option("basePath", path).parquet(*folders.values()) if folders else None
 
 
-def _touched(existing: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Existing rows in the (year, month) partitions that ``fresh`` touches.
+def add_readings(rows: DataFrame, path: str, number: int) -> None:
+    """Write the current rows of a batch of readings."""
+    write_batch(latest_per_key(rows).select(*READING_COLUMNS), path, number, ["date", "station", "time"])
+
+
+def current_table(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Per (station, date, time) the latest ``loaded_at``, then the greatest value, of all batches
+    (empty, with ``like``'s columns, before the first one)."""
+    table = read_batches(spark, path)
+    return like.select(*READING_COLUMNS).limit(0) if table is None else latest_per_key(table).select(*READING_COLUMNS)
 
-    The touched months are at most twelve per calendar year, so their codes are
-    brought to the driver and applied as a literal partition predicate: the
-    file listing itself skips every other partition.
-    """
-    code = F.col("year") * 100 + F.col("month")
-    months = sorted(r[0] for r in fresh.select(code.alias("c")).distinct().collect())
-    return existing.where(code.isin(months))
-
-
-def merge_latest(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Merge reading rows into a current table keyed by (station, date, time):
-    per key the latest ``loaded_at`` wins, then the greatest value."""
-    fresh = latest_per_key(rows).withColumns({"year": year_of("date"), "month": month_of("date")})
-    existing = read_if_exists(spark, path)
-    if existing is not None:
-        fresh = materialize(fresh)
-        old = _touched(existing, fresh).select(*READING_COLUMNS, *PARTITIONS)
-        fresh = materialize(latest_per_key(old.unionByName(fresh), extra=PARTITIONS))
-    _write_partitions(fresh.select(*READING_COLUMNS, *PARTITIONS), path, READING_KEY)
-
-
-def merge_replace(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-                  partitioned: bool = True) -> None:
-    """Merge rows that carry complete new values for their keys: an incoming row
-    replaces the stored row with the same key."""
-    fresh = updates
-    if partitioned:
-        fresh = fresh.withColumns({"year": year_of("date"), "month": month_of("date")})
-    existing = read_if_exists(spark, path)
-    columns = fresh.columns
-    if existing is not None:
-        fresh = materialize(fresh)
-        old = _touched(existing, fresh) if partitioned else existing
-        kept = old.select(*columns).join(fresh.select(*keys), keys, "left_anti")
-        fresh = materialize(kept.unionByName(fresh))
-    if partitioned:
-        _write_partitions(fresh, path, keys)
-    else:
-        fresh.repartitionByRange(*keys).write.mode("overwrite").parquet(path)
+
+def latest_batch_table(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
+    """For rows that carry complete new values of their keys: each key's row of its last batch."""
+    table = read_batches(spark, path)
+    if table is None:
+        return None
+    values = [c for c in table.columns if c not in (*keys, "batch")]
+    last = table.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("last"))
+    return last.select(*keys, *(F.col(f"last.{c}").alias(c) for c in values))
 
 
 def upsert_current(spark: SparkSession, readings: DataFrame, path: str,
                    cutoff: dt.datetime | None = None) -> DataFrame:
     """Apply delivered readings to the current table at ``path`` and return it.
 
-    Only rows loaded after the highest ``loaded_at`` already applied (kept in
-    ``<path>/_progress``) and at or before ``cutoff`` are read. The progress mark
-    is written after the merge, so a stop in between only re-applies rows, which
-    the idempotent merge absorbs. A cutoff limits what this run applies; it does
-    not roll back rows an earlier run applied (use a new path for an as-of view).
+    Rows are compared with the table itself, not with the time of an earlier run, so rows
+    that arrive late with an old or equal ``loaded_at`` count too. Only rows that change the
+    table are written. A cutoff limits what this run applies; it does not take back what
+    an earlier run applied, so each cutoff needs a path of its own.
     """
-    progress_path = f"{path}/_progress"
     rows = readings.where(F.col("time").isNotNull())
     if cutoff is not None:
         rows = rows.where(F.col("loaded_at") <= F.lit(cutoff))
-    progress = read_if_exists(spark, progress_path)
-    if progress is not None:
-        applied = progress.agg(F.max("loaded_at")).first()[0]
-        if applied is not None:
-            rows = rows.where(F.col("loaded_at") > F.lit(applied))
-    newest = rows.agg(F.max("loaded_at")).first()[0]
-    if newest is not None:
-        merge_latest(spark, rows, path)
-        (spark.createDataFrame([(newest,)], "loaded_at timestamp")
-         .coalesce(1).write.mode("overwrite").parquet(progress_path))
+    before = current_table(spark, path, readings)
+    fresh = latest_per_key(rows).select(*READING_COLUMNS).subtract(before)
+    if not fresh.isEmpty():
+        add_readings(fresh, path, max(finished_batches(spark, path), default=-1) + 1)
     return current_table(spark, path, readings)
-
-
-def current_table(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The current table's reading columns (empty, with ``like``'s schema, before any write)."""
-    table = read_if_exists(spark, path)
-    if table is None:
-        return like.select(*READING_COLUMNS).limit(0)
-    return table.select(*READING_COLUMNS)

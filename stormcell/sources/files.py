@@ -31,6 +31,8 @@ def read_station_files(spark: SparkSession, path: str) -> DataFrame:
 
 # Reports mark a missing value as \N so that it stays apart from an empty string.
 NULL_MARKER = "\\N"
+# Spark trims written text unless told not to; names may carry spaces.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_report(df: DataFrame, path: str, order_by: list, fmt: str = "csv") -> None:
@@ -43,7 +45,7 @@ def write_report(df: DataFrame, path: str, order_by: list, fmt: str = "csv") ->
     ordered = df.orderBy(*order_by)
     writer = ordered.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("nullValue", NULL_MARKER).csv(path, sep=";", header=False)
+        writer.options(**KEEP_SPACES).option("nullValue", NULL_MARKER).csv(path, sep=";", header=False)
     elif fmt == "parquet":
         writer.parquet(path)
     else:
@@ -63,7 +65,7 @@ def write_results(df: DataFrame, path: str, fmt: str = "csv") -> None:
     with the result's schema; the folder is replaced."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("nullValue", NULL_MARKER).csv(path, sep=";", header=False)
+        writer.options(**KEEP_SPACES).option("nullValue", NULL_MARKER).csv(path, sep=";", header=False)
     elif fmt == "parquet":
         writer.parquet(path)
     else:

@@ -17,10 +17,10 @@ BYTE_ORDER_MARK = "\ufeff"
 # Reject reasons in the order they are checked.
 REJECT_REASONS = ("blank", "field_count", "bad_station", "bad_date", "bad_time", "bad_value")
 
-STATION_PATTERN = r"^[0-9]{5,6}$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-VALUE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+STATION_PATTERN = r"^[0-9]{5,6}\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+VALUE_PATTERN = r"^-?[0-9]+\.[0-9]+\z"
 
 
 def clean_line(line: Column) -> Column:

@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormcell.functions.calendar import month_of, year_of, year_range
-from stormcell.sources.current import merge_latest, merge_replace
+from stormcell.sources.current import add_readings, write_batch
 from stormcell.streaming.deliveries import run_available, use_rocksdb_state
 
 
 def stream_current_readings(deliveries: DataFrame, table: str, checkpoint: str) -> None:
-    """Merge each micro-batch into the current table keyed by (station, date,
+    """Add each micro-batch to the current table keyed by (station, date,
     time); the latest load wins, then the greatest value. The merge needs no
     streaming state, so any batching gives the same table."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("time").isNotNull())
-        merge_latest(batch.sparkSession, rows, table)
+        add_readings(rows, table, batch_id)
 
     run_available(deliveries, apply, checkpoint)
 
@@ -28,7 +28,7 @@ def stream_monthly_exceedance(deliveries: DataFrame, table: str, checkpoint: str
     """Keep (year, month, n) counts of readings above a threshold.
 
     Counts live in the checkpointed aggregation state; each batch emits the full
-    new count of every month it touched, which replaces the stored row.
+    new count of every month it touched, which counts from then on.
     """
     use_rocksdb_state(deliveries.sparkSession)
     value = F.col("value")
@@ -38,7 +38,7 @@ def stream_monthly_exceedance(deliveries: DataFrame, table: str, checkpoint: str
         F.count(F.lit(1)).alias("n"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_replace(batch.sparkSession, batch, table, ["year", "month"], partitioned=False)
+        write_batch(batch, table, batch_id, ["year", "month"])
 
     run_available(counts, apply, checkpoint, output_mode="update")
 
@@ -47,8 +47,8 @@ def stream_daily_summary(deliveries: DataFrame, table: str, checkpoint: str) ->
     """Keep (station, date, min, max, midrange, mean) per station-day.
 
     Min, max, sum and count per day live in the aggregation state; each batch
-    emits the complete new summary of the days it touched, which replaces the
-    stored rows in the affected year/month partitions only.
+    emits the complete new summary of the days it touched, which counts
+    from then on.
     """
     use_rocksdb_state(deliveries.sparkSession)
     days = (deliveries.where(F.col("value").isNotNull())
@@ -61,6 +61,6 @@ def stream_daily_summary(deliveries: DataFrame, table: str, checkpoint: str) ->
             "station", "date", "min_value", "max_value",
             ((F.col("min_value") + F.col("max_value")) / 2).alias("midrange"),
             (F.col("sum_value") / F.col("n")).alias("mean"))
-        merge_replace(batch.sparkSession, summary, table, ["station", "date"], partitioned=True)
+        write_batch(summary, table, batch_id, ["date", "station"])
 
     run_available(days, apply, checkpoint, output_mode="update")

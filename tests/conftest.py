@@ -1,16 +1,18 @@
 import datetime as dt
 import os
+import tempfile
 
 import pytest
 
-from stormcell.session import build_session, work_dir
+from stormcell.session import build_session
 from stormcell.sources.tables import READINGS_SCHEMA, STATIONS_SCHEMA
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8)
-    work_dir(session)  # uses spark.checkpoint.dir when set, else makes a local one
+    # Tables that outlive a job start empty in every test run.
+    state = tempfile.mkdtemp(prefix="stormcell-tests-")
+    session = build_session("local[4]", shuffle_partitions=8, extra={"spark.checkpoint.dir": state})
     yield session
 
 

@@ -145,3 +145,29 @@ def test_lateness_does_not_depend_on_session_time_zone(spark, data_root):
         assert results[0] == results[1] == results[2]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_late_deliveries_with_old_load_times_are_applied(spark, tmp_path):
+    path = str(tmp_path / "table")
+    first = [("1", "2019-12-01", "06:00:00", 1.0, "G", ts(2))]
+    later = [("2", "2019-12-01", "06:00:00", 2.0, "G", ts(1)), ("3", "2019-12-01", "06:00:00", 3.0, "G", ts(2))]
+    upsert_current(spark, make_readings(spark, first), path)
+    assert upsert_current(spark, make_readings(spark, later), path).count() == 3
+    # A batch that was stopped while it was written has no _SUCCESS and does not count.
+    (tmp_path / "table" / "batch=9").mkdir()
+    (tmp_path / "table" / "batch=9" / "part-0.parquet").write_bytes(b"half")
+    assert upsert_current(spark, make_readings(spark, first), path).count() == 3
+
+
+def test_sample_does_not_depend_on_splits(spark, data_root):
+    from stormcell.operators.readings import sample_readings
+
+    taken, before = [], spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("64k", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            t = read_table(spark, f"{data_root}/sf0.001", "temperature_obs")
+            taken.append((sample_readings(t).count(), sample_readings(t).distinct().count(), t.count()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert taken[0] == taken[1] and abs(taken[0][0] / taken[0][2] - 0.1) < 0.01

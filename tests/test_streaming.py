@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from stormcell.operators.counts import monthly_exceedance_count
 from stormcell.operators.means import daily_summary
 from stormcell.operators.quality import current_rows
+from stormcell.sources.current import current_table, latest_batch_table
 from stormcell.sources.tables import read_table
 from stormcell.streaming import jobs
 from stormcell.streaming.deliveries import read_deliveries
@@ -34,12 +35,11 @@ def test_streams_survive_restarts(spark, data_root):
                                      f"{base}/current", f"{base}/cp_current")
         jobs.stream_monthly_exceedance(read_deliveries(spark, landing), f"{base}/exceed", f"{base}/cp_exceed")
         jobs.stream_daily_summary(read_deliveries(spark, landing), f"{base}/daily", f"{base}/cp_daily")
-    current = spark.read.parquet(f"{base}/current").select(*t.columns)
+    current = current_table(spark, f"{base}/current", t)
     assert _same(current, current_rows(t))
-    exceed = spark.read.parquet(f"{base}/exceed").select("year", "month", "n")
+    exceed = latest_batch_table(spark, f"{base}/exceed", ["year", "month"])
     assert _same(exceed, monthly_exceedance_count(t))
-    daily = spark.read.parquet(f"{base}/daily").select(
-        "station", "date", "min_value", "max_value", "midrange", "mean")
+    daily = latest_batch_table(spark, f"{base}/daily", ["station", "date"])
     expected = daily_summary(t, None, None)
     assert daily.count() == expected.count()
     joined = daily.alias("a").join(expected.alias("b"), ["station", "date"])
@@ -53,4 +53,4 @@ def test_rerun_without_new_deliveries_changes_nothing(spark, data_root):
     _deliver(t, f"{base}/landing", "1900-01-01", "2100-01-01")
     for _ in range(2):
         jobs.stream_monthly_exceedance(read_deliveries(spark, f"{base}/landing"), f"{base}/t", f"{base}/cp")
-    assert _same(spark.read.parquet(f"{base}/t").select("year", "month", "n"), monthly_exceedance_count(t))
+    assert _same(latest_batch_table(spark, f"{base}/t", ["year", "month"]), monthly_exceedance_count(t))
