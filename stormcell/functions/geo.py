@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Earth radius in km used by the station analyses.
@@ -26,29 +25,8 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     return F.lit(2 * radius_km) * F.asin(F.sqrt(capped))
 
 
-def latitude_band(latitude: Column, band_km: float, radius_km: float = EARTH_RADIUS_KM) -> Column:
-    """Index of the latitude band of height ``band_km`` holding ``latitude``.
-
-    Two points more than one band apart are more than ``band_km`` apart, since a
-    great-circle distance is never shorter than the arc between the latitudes.
-    """
-    band_deg = band_km / (radius_km * math.pi / 180.0)
-    return F.floor(latitude / F.lit(band_deg)).cast("long")
-
-
-def nearby_pairs(left: DataFrame, right: DataFrame, max_km: float, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
-    """Pairs of rows of ``left`` and ``right`` (each with ``latitude``,
-    ``longitude``) that may lie within ``max_km``, with their distance ``km``.
-
-    An equi-join on latitude bands: each left row is offered to its own band and
-    the two neighbouring ones, so every pair closer than ``max_km`` is found and
-    far pairs are never formed. Left columns are prefixed ``l_``, right ``r_``.
-    """
-    lb = left.select([F.col(c).alias(f"l_{c}") for c in left.columns]).withColumn(
-        "band", F.explode(F.sequence(latitude_band(F.col("l_latitude"), max_km, radius_km) - 1,
-                                     latitude_band(F.col("l_latitude"), max_km, radius_km) + 1)))
-    rb = right.select([F.col(c).alias(f"r_{c}") for c in right.columns]).withColumn(
-        "band", latitude_band(F.col("r_latitude"), max_km, radius_km))
-    joined = lb.join(rb, "band").drop("band")
-    return joined.withColumn("km", haversine_km(F.col("l_latitude"), F.col("l_longitude"),
-                                                F.col("r_latitude"), F.col("r_longitude"), radius_km))
+def haversine_matrix_km(left: np.ndarray, right: np.ndarray, radius_km: float = EARTH_RADIUS_KM) -> np.ndarray:
+    """``haversine_km`` between every two rows (latitude, longitude) of two arrays."""
+    (phi1, lmb1), (phi2, lmb2) = np.radians(left).T[:, :, None], np.radians(right).T[:, None, :]
+    a = np.sin((phi2 - phi1) / 2) ** 2 + np.cos(phi1) * np.cos(phi2) * np.sin((lmb2 - lmb1) / 2) ** 2
+    return 2 * radius_km * np.arcsin(np.sqrt(np.minimum(a, 1.0)))

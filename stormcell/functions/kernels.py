@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,18 @@ def hour_gap_between(reading_time: Column, target_seconds: Column, mode: str = "
     return F.least(forward, F.lit(24.0) - forward)
 
 
+def hour_gap_matrix(mode: str = "circular") -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function giving ``hour_gap`` between every two rows (seconds of day) of a target and a reading array."""
+    if mode not in HOUR_MODES:
+        raise ValueError(f"hour mode must be one of {HOUR_MODES}")
+
+    def gaps(targets: np.ndarray, readings: np.ndarray) -> np.ndarray:
+        forward = np.mod(targets - readings.T, 86400) / 3600.0
+        return forward if mode == "forward" else np.minimum(forward, 24.0 - forward)
+
+    return gaps
+
+
 def underflow_limit(width: float) -> int:
     """A whole number of widths' distance beyond which ``gaussian`` is exactly 0.
 

@@ -1,159 +1,216 @@
 """Backtesting the sum-kernel forecast and choosing kernel widths.
 
-Every held-out reading (a counted reading at a located, registered station,
-dated inside the evaluation window) is forecast at its station's position, day
-and time from all history strictly before its day, then compared with what was
-observed.
+Every held-out reading (a counted reading at a located, registered station) is
+forecast at its station's position, day and time from all history strictly
+before its day, then compared with what was observed.
 
 Forecasting each held-out reading directly would pair it with every earlier
 reading. Because the sum kernel is additive, the weighted sums split into
-three parts that are far cheaper to compute (``A`` and ``N`` are running sums
-of values and counts):
-
-* distance: ``sum over stations s' of k_dist(s', s) * A_s'(D)``, where
-  ``A_s'(D)`` is station s' running total before day D. Running totals come
-  from a window over each station's days (bounded by the calendar), read off
-  for every evaluation day; the pairing is station x station per day.
-* day: ``sum over k >= 1 of k_day(k) * (pooled total of day D - k)``. The day
+three parts that are far cheaper to compute:
+
+* distance: each station's running totals before the day, weighted by the
+  distance between the stations;
+* time of day: the running totals of each reading time before the day, weighted
+  by the gap between the times;
+* day: the pooled totals of the earlier days, weighted by their age. The day
   kernel is exactly zero beyond ``underflow_limit(width)`` days, so only that
   many earlier days contribute: an exact, not an approximate, cut.
-* time of day: ``sum over times tau of k_hour(t, tau) * A_tau(D)``, with
-  ``A_tau(D)`` the running total of readings taken at time tau before day D.
 
-Width candidates enter each part separately, so a whole grid of widths is
-scored in the same pass: the parts for each candidate are computed once and
-combined per held-out reading.
+The first two are matrix products (see ``weighted_history``): no row is made for
+a pair of stations or times. Width candidates enter each part separately, so a
+whole grid of widths is scored in the same pass.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormcell.functions.geo import nearby_pairs
-from stormcell.functions.kernels import gaussian, hour_gap_between, seconds_of_day, underflow_limit
+from stormcell.functions.geo import haversine_matrix_km
+from stormcell.functions.kernels import gaussian, hour_gap_matrix, seconds_of_day, underflow_limit
 from stormcell.operators.joins import bounded_broadcast
-from stormcell.session import materialize
+from stormcell.session import materialize, share_library
 
-EVALUATION_WINDOW = ("2014-01-01", "2014-12-31")
 DISTANCE_WIDTHS = (50.0, 100.0, 200.0)
 DAY_WIDTHS = (1.0, 3.0, 7.0)
 HOUR_WIDTHS = (1.0, 2.0, 4.0)
 
+# Targets whose sums one task computes for a month, and kernel weights it holds at a time.
+TARGETS_PER_BLOCK = 2_000
+WEIGHTS_AT_ONCE = 4_000_000
+
+Gaps = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
-def _as_date(day: dt.date | str) -> dt.date:
+def _as_date(day: dt.date | str | None) -> dt.date | None:
     return dt.date.fromisoformat(day) if isinstance(day, str) else day
 
 
-def _widths(name: str, values: tuple[float, ...]) -> Column:
-    return F.explode(F.array(*[F.lit(float(v)) for v in values])).alias(name)
+def _month_index(date: str):
+    return F.year(date) * 12 + F.month(date)
 
 
-def _running_as_of(daily: DataFrame, key: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """<key>, day, sv, n: running totals of ``daily`` (key, date, sv, n) over all
-    dates strictly before each evaluation day.
+def _months_with_totals(daily: DataFrame) -> DataFrame:
+    """key, at, m, sv, n, days: every key's totals before month ``m`` and the daily totals in it.
 
-    Every key gets one probe row per evaluation day, placed before any
-    observation of the same date; the last running total at or before a probe is
-    the total before its day. Each window partition is one key's days, a size
-    set by the calendar, not by the number of readings.
+    A key has a row for each month from its first reading to the last month of
+    the table, also for months in which it has none.
     """
-    running = Window.partitionBy(key).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    observed = daily.select(key, "date", F.lit(1).alias("kind"),
-                            F.sum("sv").over(running).alias("csv"), F.sum("n").over(running).alias("cn"))
-    probes = daily.select(key).distinct().select(
-        key, F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("date"), F.lit(0).alias("kind"),
-        F.lit(None).cast("double").alias("csv"), F.lit(None).cast("long").alias("cn"))
-    asof = Window.partitionBy(key).orderBy("date", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    filled = observed.unionByName(probes).select(
-        key, "date", "kind",
-        F.last("csv", ignorenulls=True).over(asof).alias("sv"),
-        F.last("cn", ignorenulls=True).over(asof).alias("n"))
-    return (filled.where(F.col("kind") == 0)
-            .select(key, F.col("date").alias("day"), F.coalesce("sv", F.lit(0.0)).alias("sv"),
-                    F.coalesce("n", F.lit(0)).alias("n")))
+    monthly = (daily.groupBy("key", _month_index("date").alias("m"))
+               .agg(F.first("at").alias("at"), F.sum("sv").alias("m_sv"), F.sum("n").alias("m_n"),
+                    F.collect_list(F.struct(F.dayofmonth("date").alias("d"), "sv", "n")).alias("days")))
+    last = daily.select(F.max(_month_index("date"))).scalar()
+    by_month = Window.partitionBy("key").orderBy("m")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    spans = monthly.select(
+        "key", "at", F.col("m").alias("own"), "m_sv", "m_n", "days",
+        F.sum("m_sv").over(so_far).alias("sv"), F.sum("m_n").over(so_far).alias("n"),
+        F.coalesce(F.lead("m").over(by_month) - 1, last).alias("until"))
+    own = F.col("m") == F.col("own")
+    return (spans.withColumn("m", F.explode(F.sequence("own", "until")))
+            .select("key", "at", "m",
+                    F.when(own, F.col("sv") - F.col("m_sv")).otherwise(F.col("sv")).alias("sv"),
+                    F.when(own, F.col("n") - F.col("m_n")).otherwise(F.col("n")).alias("n"),
+                    F.when(own, F.col("days")).otherwise(F.array().cast(monthly.schema["days"].dataType)).alias("days")))
+
+
+def _totals_before_days(carried: np.ndarray, row: np.ndarray, day: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A row per key and a column per day of the month: the total before that day."""
+    before = np.zeros((len(carried), 33))
+    before[:, 1] = carried
+    before[row, day + 1] = values
+    return np.cumsum(before, axis=1)
+
+
+def weighted_history(daily: DataFrame, targets: DataFrame, gaps: Gaps, widths: tuple[float, ...],
+                     blocks: int = 1) -> DataFrame:
+    """key, day, num, den: kernel-weighted sums over all keys' history before each target's day.
+
+    ``daily`` has the totals ``sv`` and counts ``n`` per ``key`` and ``date``;
+    ``targets`` has distinct ``key, day``. Both have the key's position ``at``, and
+    ``gaps`` gives the distances between two lists of positions. ``num`` and ``den``
+    hold a sum for each width.
+
+    A task takes one month and one block of targets, and multiplies the matrix of
+    kernel weights with that of running totals. What it holds grows with the number
+    of keys, not with the readings.
+    """
+    result = pa.schema({"key": pa.string(), "day": pa.date32(), "num": pa.list_(pa.float64()), "den": pa.list_(pa.float64())})
+
+    def weigh(history: pa.Table, wanted: pa.Table) -> pa.Table:
+        if not len(wanted):  # a month in which nothing is to be forecast
+            return result.empty_table()
+        days = history["days"].combine_chunks()
+        row = np.repeat(np.arange(len(days)), days.value_lengths().to_numpy(zero_copy_only=False))
+        day, sv, n = (f.to_numpy(zero_copy_only=False) for f in days.flatten().flatten())
+        totals = np.hstack([_totals_before_days(history["sv"].to_numpy(), row, day, sv),
+                            _totals_before_days(history["n"].to_numpy(), row, day, n)])
+        width = totals.shape[1] // 2
+        sources = np.array(history["at"].to_pylist(), float).reshape(len(history), -1)
+        keys = wanted["target"].combine_chunks().dictionary_encode()
+        code = keys.indices.to_numpy()
+        first = np.unique(code, return_index=True)[1]
+        places = np.array(wanted["place"].take(pa.array(first)).to_pylist(), float).reshape(len(first), -1)
+        column = wanted["d"].to_numpy()
+        num, den = np.zeros((len(wanted), len(widths))), np.zeros((len(wanted), len(widths)))
+        step = max(1, WEIGHTS_AT_ONCE // max(1, len(sources)))
+        for start in range(0, len(places), step):
+            gap = gaps(places[start:start + step], sources)
+            here = np.flatnonzero((code >= start) & (code < start + step))
+            for i, w in enumerate(widths):
+                sums = np.exp(-(gap / w) ** 2) @ totals
+                num[here, i] = sums[code[here] - start, column[here]]
+                den[here, i] = sums[code[here] - start, width + column[here]]
+        return pa.table([wanted["target"], wanted["day"], list(num), list(den)], schema=result)
+
+    share_library(daily.sparkSession)
+    # Both sides come from one table; new names keep their columns apart.
+    wanted = targets.select(F.col("key").alias("target"), F.col("at").alias("place"), "day", F.dayofmonth("day").alias("d"), _month_index("day").alias("m"),
+                            F.pmod(F.hash("key"), F.lit(blocks)).alias("block"))
+    history = (_months_with_totals(daily).where(F.col("m") >= wanted.select(F.min("m")).scalar())
+               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    return (history.groupBy("m", "block").cogroup(wanted.groupBy("m", "block"))
+            .applyInArrow(weigh, "key string, day date, num array<double>, den array<double>"))
+
+
+def _blocks(keys: DataFrame) -> int:
+    return 1 + keys.count() // TARGETS_PER_BLOCK
 
 
 def backtest_predictions(temperature: DataFrame, stations: DataFrame,
-                         first_day: dt.date | str = EVALUATION_WINDOW[0],
-                         last_day: dt.date | str = EVALUATION_WINDOW[1],
+                         first_day: dt.date | str | None = None, last_day: dt.date | str | None = None,
                          distance_widths: tuple[float, ...] = (100.0,),
                          day_widths: tuple[float, ...] = (3.0,),
                          hour_widths: tuple[float, ...] = (2.0,),
                          hour_mode: str = "circular") -> DataFrame:
     """station, date, time, observed, w_distance, w_day, w_hour, prediction: one
-    row per held-out reading and width combination."""
+    row per held-out reading and width combination.
+
+    Readings from ``first_day`` to ``last_day`` are held out; without these, all
+    are. A reading with no earlier history has a null prediction.
+    """
     first_day, last_day = _as_date(first_day), _as_date(last_day)
-    located = bounded_broadcast(
-        stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-        .select("station", "latitude", "longitude").dropDuplicates(["station"]))
-    rows = (temperature.where(F.col("value").isNotNull() & F.col("time").isNotNull()
-                              & (F.col("date") <= F.lit(last_day)))
+    located = (stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+               .dropDuplicates(["station"]).select("station", F.array("latitude", "longitude").alias("at")))
+    rows = (temperature.where(F.col("value").isNotNull() & F.col("time").isNotNull() & F.col("date").isNotNull())
             .select("station", "date", "time", "value")
-            .join(located.select("station"), "station", "left_semi"))
-    targets = (rows.where(F.col("date") >= F.lit(first_day))
-               .select(F.col("station").alias("target"), F.col("date").alias("day"), F.col("time").alias("t_time"),
-                       F.col("value").alias("observed")))
-
-    # Distance part: running totals per station on every evaluation day, weighted
-    # by the distance kernel of each (source, target) pair that can carry weight.
-    # Base aggregates are checkpointed once: each feeds several later steps,
-    # which then read the checkpoint instead of scanning the readings again.
-    per_station_day = materialize(rows.groupBy("station", "date")
-                                  .agg(F.sum("value").alias("sv"), F.count(F.lit(1)).alias("n")))
-    station_asof = _running_as_of(per_station_day, "station", first_day, last_day)
-    reach = max(underflow_limit(w) for w in distance_widths)
-    pairs = (nearby_pairs(located, located, reach)
-             .select(F.col("l_station").alias("source"), F.col("r_station").alias("target"), "km",
-                     _widths("w_distance", distance_widths))
-             .withColumn("k", gaussian(F.col("km"), F.col("w_distance")))
-             .where(F.col("k") > 0))
-    target_days = targets.select("target", "day").distinct()
-    distance_part = (target_days.join(bounded_broadcast(pairs), "target")
-                     .join(station_asof.withColumnRenamed("station", "source"), ["source", "day"])
-                     .groupBy("target", "day", "w_distance")
-                     .agg(F.sum(F.col("k") * F.col("sv")).alias("num_d"),
-                          F.sum(F.col("k") * F.col("n")).alias("den_d")))
-
-    # Day part: pooled daily totals of the earlier days that can carry weight.
-    pooled = per_station_day.groupBy("date").agg(F.sum("sv").alias("sv"), F.sum("n").alias("n"))
+            .join(bounded_broadcast(located.select("station")), "station", "left_semi"))
+    if last_day:
+        rows = rows.where(F.col("date") <= F.lit(last_day))
+    held_out = rows.where(F.col("date") >= F.lit(first_day)) if first_day else rows
+
+    # Both aggregates are written once: each feeds several later steps, which
+    # then do not scan the readings again. They also name the target days and times.
+    totals = [F.sum("value").alias("sv"), F.count(F.lit(1)).alias("n")]
+    per_station = materialize(rows.groupBy(F.col("station").alias("key"), "date").agg(*totals)
+                              .join(bounded_broadcast(located.withColumnRenamed("station", "key")), "key"))
+    per_time = materialize(rows.groupBy(F.col("time").alias("key"), "date").agg(*totals)
+                           .withColumn("at", F.array(seconds_of_day(F.col("key")).cast("double"))))
+
+    def targets(daily: DataFrame) -> DataFrame:
+        days = daily.select("key", "at", F.col("date").alias("day"))
+        return days.where(F.col("day") >= F.lit(first_day)) if first_day else days
+
+    by_distance = weighted_history(per_station, targets(per_station), haversine_matrix_km, distance_widths,
+                                   _blocks(located))
+    by_hour = weighted_history(per_time, targets(per_time), hour_gap_matrix(hour_mode), hour_widths,
+                               _blocks(per_time.select("key").distinct()))
+
+    # Each day's pooled totals go to the later days on which they carry weight.
+    pooled = per_station.groupBy("date").agg(F.sum("sv").alias("sv"), F.sum("n").alias("n"))
     limit = max(underflow_limit(w) for w in day_widths)
-    offsets = (temperature.sparkSession.range(1)
-               .select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
-               .select("day", F.explode(F.sequence(F.lit(1), F.lit(limit))).alias("k"))
-               .withColumn("date", F.date_sub(F.col("day"), F.col("k"))))
-    day_part = (offsets.join(pooled, "date", "left")
-                .select("day", "k", F.coalesce("sv", F.lit(0.0)).alias("sv"), F.coalesce("n", F.lit(0)).alias("n"),
-                        _widths("w_day", day_widths))
-                .withColumn("kw", gaussian(F.col("k").cast("double"), F.col("w_day")))
-                .groupBy("day", "w_day")
-                .agg(F.sum(F.col("kw") * F.col("sv")).alias("num_t"),
-                     F.sum(F.col("kw") * F.col("n")).alias("den_t")))
-
-    # Time-of-day part: running totals per reading time, paired with target times.
-    per_time_day = materialize(rows.groupBy("time", "date")
-                               .agg(F.sum("value").alias("sv"), F.count(F.lit(1)).alias("n")))
-    time_asof = _running_as_of(per_time_day, "time", first_day, last_day)
-    target_times = targets.select("day", "t_time").distinct()
-    hour_part = (time_asof.join(target_times, "day")
-                 .select("day", "t_time", "sv", "n", _widths("w_hour", hour_widths),
-                         hour_gap_between(F.col("time"), seconds_of_day(F.col("t_time")), hour_mode).alias("h"))
-                 .withColumn("kw", gaussian(F.col("h"), F.col("w_hour")))
-                 .groupBy("day", "t_time", "w_hour")
-                 .agg(F.sum(F.col("kw") * F.col("sv")).alias("num_h"),
-                      F.sum(F.col("kw") * F.col("n")).alias("den_h")))
-
-    scored = (targets.join(distance_part, ["target", "day"], "left")
-              .join(day_part, "day")
-              .join(hour_part, ["day", "t_time"]))
-    num = F.coalesce("num_d", F.lit(0.0)) + F.col("num_t") + F.col("num_h")
-    den = F.coalesce("den_d", F.lit(0.0)) + F.col("den_t") + F.col("den_h")
-    return scored.select(
-        F.col("target").alias("station"), F.col("day").alias("date"), F.col("t_time").alias("time"),
-        "observed", F.coalesce("w_distance", F.lit(float(distance_widths[0]))).alias("w_distance"),
-        "w_day", "w_hour", F.when(den != 0, num / den).alias("prediction"))
+    aged = (pooled.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(limit))))
+            .withColumn("day", F.date_add("date", F.col("age"))))
+    weights = [gaussian(F.col("age").cast("double"), w) for w in day_widths]
+    sums = [F.sum(k * F.col(c)).alias(f"{c}{i}") for c in ("sv", "n") for i, k in enumerate(weights)]
+    by_day = aged.groupBy("day").agg(*sums).select(
+        "day", *[F.array(*[f"{c}{i}" for i in range(len(weights))]).alias(name)
+                 for c, name in (("sv", "num_t"), ("n", "den_t"))])
+
+    scored = (held_out
+              .join(by_distance.select(F.col("key").alias("station"), F.col("day").alias("date"),
+                                       F.col("num").alias("num_d"), F.col("den").alias("den_d")), ["station", "date"])
+              .join(by_hour.select(F.col("key").alias("time"), F.col("day").alias("date"),
+                                   F.col("num").alias("num_h"), F.col("den").alias("den_h")), ["time", "date"])
+              .join(by_day.withColumnRenamed("day", "date"), "date", "left"))
+    choices = product(enumerate(distance_widths), enumerate(day_widths), enumerate(hour_widths))
+
+    def total(kind: str, d: int, t: int, h: int):
+        return (F.col(f"{kind}_d")[d] + F.coalesce(F.col(f"{kind}_t")[t], F.lit(0.0)) + F.col(f"{kind}_h")[h])
+
+    forecasts = F.explode(F.array(*[
+        F.struct(F.lit(float(wd)).alias("w_distance"), F.lit(float(wt)).alias("w_day"), F.lit(float(wh)).alias("w_hour"),
+                 total("num", d, t, h).alias("num"), total("den", d, t, h).alias("den"))
+        for (d, wd), (t, wt), (h, wh) in choices]))
+    return (scored.select("station", "date", "time", F.col("value").alias("observed"), forecasts.alias("f"))
+            .select("station", "date", "time", "observed", "f.w_distance", "f.w_day", "f.w_hour",
+                    F.when(F.col("f.den") != 0, F.col("f.num") / F.col("f.den")).alias("prediction")))
 
 
 def _errors(predictions: DataFrame, *keys: str) -> DataFrame:
@@ -167,17 +224,16 @@ def _errors(predictions: DataFrame, *keys: str) -> DataFrame:
 
 
 def forecast_backtest(temperature: DataFrame, stations: DataFrame,
-                      first_day: dt.date | str = EVALUATION_WINDOW[0],
-                      last_day: dt.date | str = EVALUATION_WINDOW[1], **kwargs) -> DataFrame:
+                      first_day: dt.date | str | None = None, last_day: dt.date | str | None = None,
+                      **kwargs) -> DataFrame:
     """station, n_forecasts, mae, rmse, bias of the sum-kernel forecast of every
-    held-out reading of the evaluation window (error = prediction - observed)."""
+    held-out reading that has earlier history (error = prediction - observed)."""
     predictions = backtest_predictions(temperature, stations, first_day, last_day, **kwargs)
     return _errors(predictions, "station")
 
 
 def kernel_width_search(temperature: DataFrame, stations: DataFrame,
-                        first_day: dt.date | str = EVALUATION_WINDOW[0],
-                        last_day: dt.date | str = EVALUATION_WINDOW[1],
+                        first_day: dt.date | str | None = None, last_day: dt.date | str | None = None,
                         distance_widths: tuple[float, ...] = DISTANCE_WIDTHS,
                         day_widths: tuple[float, ...] = DAY_WIDTHS,
                         hour_widths: tuple[float, ...] = HOUR_WIDTHS,

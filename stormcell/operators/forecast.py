@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormcell.functions.geo import haversine_km, nearby_pairs
+from stormcell.functions.geo import haversine_km
 from stormcell.functions.kernels import gaussian, hour_gap, hour_gap_between, seconds_of_day, underflow_limit
 from stormcell.operators.joins import bounded_broadcast
 from stormcell.operators.readings import history_before
@@ -153,8 +153,8 @@ def regional_forecast_grid(temperature: DataFrame, stations: DataFrame, region:
     With ``w = k_distance(s, target) + u`` and ``u = k_day + k_hour`` independent
     of the target, the sums split into the table-wide totals of ``u`` and
     ``u * value`` (scalar subqueries) plus, per target, the distance-weighted
-    per-station totals. Only station-target pairs close enough for the distance
-    kernel to be non-zero are formed, by an equi-join on latitude bands.
+    per-station totals. The list of targets goes to every station's row, so each
+    task sums its own stations' share for all targets.
     """
     day = _as_date(day)
     targets = (region.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
@@ -174,10 +174,12 @@ def regional_forecast_grid(temperature: DataFrame, stations: DataFrame, region:
     totals = per_station.select(F.struct(F.sum("su").alias("u"), F.sum("suv").alias("uv"))).scalar()
     total_u, total_uv = totals.getField("u"), totals.getField("uv")
     sources = per_station.join(bounded_broadcast(located), "station")
-    near = nearby_pairs(targets, sources, underflow_limit(widths.distance_km))
-    k_dist = gaussian(F.col("km"), widths.distance_km)
-    weighted = (near.groupBy(F.col("l_station").alias("station"))
-                .agg(F.sum(k_dist * F.col("r_sv")).alias("num"), F.sum(k_dist * F.col("r_n")).alias("den")))
+    places = targets.select(F.collect_list(F.struct("station", "latitude", "longitude"))).scalar()
+    meet = (sources.withColumn("target", F.explode(places))
+            .withColumn("k", gaussian(haversine_km(F.col("target.latitude"), F.col("target.longitude"),
+                                                   F.col("latitude"), F.col("longitude")), widths.distance_km)))
+    weighted = (meet.groupBy(F.col("target.station").alias("station"))
+                .agg(F.sum(F.col("k") * F.col("sv")).alias("num"), F.sum(F.col("k") * F.col("n")).alias("den")))
     num = total_uv + F.coalesce(F.col("num"), F.lit(0.0))
     den = total_u + F.coalesce(F.col("den"), F.lit(0.0))
     return (targets.join(weighted, "station", "left")

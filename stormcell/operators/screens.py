@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormcell.operators.extremes import station_max
-from stormcell.operators.joins import bounded_broadcast
 from stormcell.operators.precipitation import station_wettest_day
 from stormcell.operators.readings import counted, in_band
 
@@ -59,10 +58,9 @@ def warm_days_at_wet_stations(temperature: DataFrame, precipitation: DataFrame,
     """station, max_precip, max_temp: for each station whose all-time top rain
     reading is in band, one row per day whose top temperature is in band.
 
-    The qualifying stations (at most one row per station) are broadcast after a
-    size check, so the daily side is never shuffled by station, which would put
-    a busy station's days in one task.
+    Both sides are aggregated before they meet: a station has one row, and one row
+    per day, so no station is large and Spark picks the join.
     """
     wet = station_max(precipitation, "max_precip").where(in_band(F.col("max_precip"), *rain_band, True))
     warm = _daily_max(temperature, "max_temp").where(in_band(F.col("max_temp"), *temp_band, True))
-    return warm.join(bounded_broadcast(wet), "station").select("station", "max_precip", "max_temp")
+    return warm.join(wet, "station").select("station", "max_precip", "max_temp")

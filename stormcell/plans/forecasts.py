@@ -38,14 +38,16 @@ def regional_forecast_grid(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.regional_forecast_grid(t.temperature_obs, t.weather_stations, t.regional_stations)
 
 
-def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Error per station of the sum-kernel forecast of every reading of 2014,
-    each forecast from all history before its day."""
+def forecast_backtest(spark: SparkSession, folder: str, first_day: str | None = None,
+                      last_day: str | None = None) -> DataFrame:
+    """Error per station of the sum-kernel forecast of every reading, each forecast
+    from all history before its day; the days can be narrowed to a window."""
     t = Tables(spark, folder)
-    return backtest.forecast_backtest(t.temperature_obs, t.weather_stations)
+    return backtest.forecast_backtest(t.temperature_obs, t.weather_stations, first_day, last_day)
 
 
-def kernel_width_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Distance, day and hour widths ranked by forecast error on the readings of 2014."""
+def kernel_width_search(spark: SparkSession, folder: str, first_day: str | None = None,
+                        last_day: str | None = None) -> DataFrame:
+    """Distance, day and hour widths ranked by forecast error on all readings, or on those of a window."""
     t = Tables(spark, folder)
-    return backtest.kernel_width_search(t.temperature_obs, t.weather_stations)
+    return backtest.kernel_width_search(t.temperature_obs, t.weather_stations, first_day, last_day)

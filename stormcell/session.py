@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +77,11 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
+def share_library(spark: SparkSession) -> None:
+    """Tell Python workers where this library lies, unless the session says so already."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[1]))
+
+
 # Version of the on-disk layout of written tables. Tables written under another
 # layout version are never read or merged into; a layout change starts afresh.
 LAYOUT_VERSION = "4"

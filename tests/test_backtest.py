@@ -51,3 +51,37 @@ def test_width_search_ranks_every_combination(spark, data_root):
     total = one.agg(F.sum("n_forecasts")).first()[0]
     default = [r for r in ranked if (r["w_distance"], r["w_day"], r["w_hour"]) == (100.0, 3.0, 2.0)][0]
     assert default["n_forecasts"] == total
+
+
+def test_all_readings_with_earlier_history_are_scored(spark):
+    # Made-up readings with a gap of years and a later year's end; the first day has no history.
+    st = make_stations(spark, [("1", 58.0, 15.0), ("2", 58.36, 15.0)])
+    t = make_readings(spark, [("1", "2013-12-31", "12:00:00", 1.0), ("1", "2014-01-01", "12:00:00", 2.0),
+                              ("2", "2016-12-31", "06:00:00", 3.0), ("2", "2016-12-31", "06:00:00", 3.0)])
+    scored = {r["station"]: r["n_forecasts"] for r in backtest.forecast_backtest(t, st).collect()}
+    assert scored == {"1": 1, "2": 2}
+    last = backtest.backtest_predictions(t, st).where("station = '2'").first()
+    direct = forecast.forecast_sum_kernel(t, st, latitude=58.36, longitude=15.0, day="2016-12-31", times=("06:00:00",))
+    assert last["prediction"] == pytest.approx(direct.first()["prediction"], rel=1e-12)
+
+
+def test_targets_in_several_blocks_get_the_same_sums(spark, monkeypatch):
+    # Made-up readings at seven stations.
+    st = make_stations(spark, [(str(i), 57.0 + i / 5, 15.0) for i in range(7)])
+    t = make_readings(spark, [(str(i), f"2014-0{1 + i % 3}-0{1 + i}", f"{i:02}:00:00", float(i)) for i in range(7)])
+    order = ["station", "date", "time"]
+    whole = backtest.backtest_predictions(t, st).orderBy(order).collect()
+    monkeypatch.setattr(backtest, "TARGETS_PER_BLOCK", 2)
+    monkeypatch.setattr(backtest, "WEIGHTS_AT_ONCE", 5)
+    parts = backtest.backtest_predictions(t, st).orderBy(order).collect()
+    assert len(parts) == 7
+    for a, b in zip(whole, parts):
+        assert a["prediction"] == (b["prediction"] and pytest.approx(b["prediction"], rel=1e-12))
+
+
+def test_no_row_is_made_for_a_pair_of_stations(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    t, st = read_table(spark, folder, "temperature_obs"), read_table(spark, folder, "weather_stations")
+    text = backtest.forecast_backtest(t, st)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in text
+    assert "ASIN" not in text and "NestedLoop" not in text and "Cartesian" not in text
