@@ -64,6 +64,16 @@ def regional_mean_of_daily_means(precipitation: DataFrame, region: DataFrame,
             .agg(F.avg("day_mean").alias("mean")))
 
 
+def regional_station_precipitation_mean(precipitation: DataFrame, region: DataFrame,
+                                        first_year: int | None = 1993,
+                                        last_year: int | None = 2016) -> DataFrame:
+    """year, month, station, mean: each station's daily means, averaged over its observed days."""
+    rows = counted(filter_years(restrict_to_stations(precipitation, region), first_year, last_year))
+    days = rows.groupBy("station", "date").agg(F.avg("value").alias("day_mean"))
+    return (days.groupBy(year_of("date").alias("year"), month_of("date").alias("month"), "station")
+            .agg(F.avg("day_mean").alias("mean")))
+
+
 def daily_precipitation_completeness(precipitation: DataFrame) -> DataFrame:
     """station, date, n_hours, complete, total: how many distinct hours of the day
     have a counted reading, whether all 24 do, and the day's total (exact tenths).

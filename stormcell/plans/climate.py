@@ -22,6 +22,13 @@ def yearly_extreme_stations(spark: SparkSession, folder: str) -> DataFrame:
     return publish_report(spark, result, "yearly_extreme_stations", [F.col("max_value").desc(), "year"], folder)
 
 
+def yearly_minimum_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's lowest temperature 1950-2014 and the station that measured it, as a report by min_value."""
+    both = extremes.yearly_extreme_stations(Tables(spark, folder).temperature_obs)
+    result = both.select("year", F.col("min_station").alias("station"), "min_value")
+    return publish_report(spark, result, "yearly_minimum_stations", [F.col("min_value").desc(), "year"], folder)
+
+
 def station_yearly_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Highest and lowest temperature per station and year, 1950-2014."""
     return extremes.station_yearly_extremes(Tables(spark, folder).temperature_obs)

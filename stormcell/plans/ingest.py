@@ -35,7 +35,8 @@ def parse_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
     # splitting big ones, so partitions get a few well-sized files each.
     (classified.hint("rebalance", "status", "feed", "year").write.mode("overwrite")
      .partitionBy("status", "feed", "year").parquet(path))
-    table = spark.read.parquet(f"{path}/status=ok")
+    # The schema is given, since a delivery may hold no good line or none at all.
+    table = spark.read.schema(classified.schema).parquet(path).where(F.col("status") == "ok")
     return table.select("source", "line_no", F.col("feed").cast("string").alias("feed"),
                         "station", "date", "time", "value", "quality")
 

@@ -45,6 +45,12 @@ def regional_mean_of_daily_means(spark: SparkSession, folder: str) -> DataFrame:
     return precip.regional_mean_of_daily_means(t.precipitation_obs, t.regional_stations)
 
 
+def regional_station_precipitation_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month (1993-2016) and station of the region, the mean of its daily mean readings."""
+    t = Tables(spark, folder)
+    return precip.regional_station_precipitation_mean(t.precipitation_obs, t.regional_stations)
+
+
 def station_heat_rain_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Stations with top temperature in (25, 30) and wettest day in (100, 200) mm,
     as a report by station descending."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import make_readings
 from stormcell.operators.quality import current_rows
+from stormcell.plans import ingest
 from stormcell.sources import lines
 from stormcell.sources.current import upsert_current
 from stormcell.sources.tables import OBS_LINES_SCHEMA, read_table
@@ -171,3 +172,10 @@ def test_sample_does_not_depend_on_splits(spark, data_root):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert taken[0] == taken[1] and abs(taken[0][0] / taken[0][2] - 0.1) < 0.01
+
+
+def test_lines_without_a_good_one_give_an_empty_table(spark, data_root, tmp_path):
+    good = read_table(spark, f"{data_root}/odd", "obs_lines")
+    # Made-up damage: no line keeps its separators.
+    good.withColumn("line", F.lit("unreadable")).write.parquet(str(tmp_path / "obs_lines.parquet"))
+    assert ingest.parse_reading_lines(spark, str(tmp_path)).count() == 0
