@@ -86,6 +86,15 @@ def test_token_files_and_packing_hold_every_token(docs, texts, empty):
     assert packing.pack_documents(empty).count() == token_files.read_token_files(token_files.write_token_files(empty)).count() == 0
 
 
+def test_word_by_word_ids_equal_those_of_whole_texts():
+    words = tokens.WordEncoder(tokens.tokenizer_file(), most=200)
+    draw = random.Random(3)
+    parts = ["a", "b'", "'s", "é.", "²", "9", "!?", ",", "x" * 70, "中", "\u3000", "\x1c", "\t", "\n", "<|endoftext|>", *"    "]
+    for _ in range(5_000):
+        text = "".join(draw.choices(parts, k=draw.randint(0, 14)))
+        assert words.encode(text) == words.direct(text), repr(text)
+
+
 def test_damaged_token_frame_is_noticed(tmp_path):
     path = tmp_path / "x.tokens"
     with path.open("wb") as out:
