@@ -1,6 +1,7 @@
 """Round trips through delimited files."""
 
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,3 +42,11 @@ def test_report_round_trip_keeps_types_and_order(spark):
     write_report(df, path, [F.col("year").desc()])
     back = read_report(spark, path, df.schema).orderBy(F.col("year").desc())
     assert [tuple(r) for r in back.collect()] == [(2001, None, "Å"), (2000, 1.5, "a;b"), (1999, -0.25, "")]
+
+
+def test_report_files_read_in_name_order_are_sorted(spark):
+    path = tempfile.mkdtemp(prefix="report-") + "/r"
+    df = spark.range(0, 5_000, 1, 6).select((F.col("id") * 7919 % 5_000).alias("n"), F.lit("x").alias("s"))
+    write_report(df, path, [F.col("n").desc()])
+    lines = [line for part in sorted(Path(path).glob("part-*")) for line in part.read_text().splitlines()]
+    assert lines == [f"{n};x" for n in range(4_999, -1, -1)]
