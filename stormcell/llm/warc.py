@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stormcell.llm.scratch import keep, new_folder
+from stormcell.llm.scratch import keep, new_folder, partitions
 
 LEAST_REVISIT_BYTES = 100
 LARGEST_GAP = 64 * 1024
@@ -131,7 +131,9 @@ def read_records(index: DataFrame) -> DataFrame:
     and digest are those of the full payload. A stored payload that does not match its
     digest raises an error.
     """
-    placed = index.select("archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    # Index rows are small but stand for whole payloads: with a stated number, Spark does not join small partitions.
+    placed = (index.select("archive", "offset", "length")
+              .repartitionByRange(partitions(index.sparkSession), "archive", "offset").sortWithinPartitions("archive", "offset"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
