@@ -1,14 +1,10 @@
 """Benchmark passages in training texts, also slightly edited ones.
 
-Edit distance has no direct index, so windows of words are mapped to where Hamming
-distance can be searched. The CGK embedding walks along a window; at each step it writes
-the current word and moves on or stays by a random bit that depends on step and word. Two
-windows a few edits apart fall back into step and agree in most places. Sampling a few
-places gives a key; windows of an item's size whose key equals the item's in any of
-several repetitions are candidates. Their word edit distance is then computed exactly.
-
-Windows are embedded only if enough of their words occur in benchmark items at all,
-which every window within the allowed distance of an item meets.
+An item within ``e`` word edits of a stretch of text is cut into ``e + 1`` pieces. An edit
+changes one piece at most, so at least one piece is in the stretch unchanged. Looking up
+all pieces by hash therefore leads to every occurrence, also one cut off by the text's
+start or end. Around each piece found, the text must hold enough of the item's words;
+then the word edit distance is computed exactly.
 """
 
 from __future__ import annotations
@@ -25,10 +21,11 @@ from stormcell.llm.words import Words, chunks, mix
 
 MOST_EDITS = 0.2
 LEAST_WORDS = 5
-REPETITIONS = 12
-SAMPLED = 6
+#: Of longer pieces only so many words are looked up, which finds no less.
+PIECE_WORDS = 8
 BLOCK_ITEMS = 20_000
-SIZE_STEP = 1.15
+#: Pieces found that are looked at together, to bound memory.
+STEP = 20_000
 SCHEMA = "doc_id long, item_id long, distance long, first_word long, n_words long"
 U = np.uint64
 
@@ -39,25 +36,20 @@ class Item:
     words: np.ndarray
 
 
-def step_bits(n_words: int, steps: int, seed: int) -> np.ndarray:
-    """For each step a random bit for each word number; the number after the last, which ends a window, stays."""
-    bits = np.random.default_rng(seed).integers(0, 2, (steps, n_words + 1), np.int8)
-    bits[:, -1] = 0
-    return bits
+def pieces(n_words: int, edits: int) -> list[tuple[int, int]]:
+    """First word and size of ``edits + 1`` pieces of about equal size."""
+    edges = [n_words * i // (edits + 1) for i in range(edits + 2)]
+    return [(a, min(b - a, PIECE_WORDS)) for a, b in zip(edges, edges[1:])]
 
 
-def embed(windows: np.ndarray, bits: np.ndarray, places: list[int]) -> np.ndarray:
-    """Keys made of the embedding's words at ``places``, for every row of ``windows`` (word numbers)."""
-    n, size = windows.shape
-    flat = np.hstack([windows, np.full((n, 1), bits.shape[1] - 1, windows.dtype)]).ravel()
-    at, key = np.arange(0, n * (size + 1), size + 1), np.zeros(n, U)
-    wanted = set(places)
-    for step in range(max(places) + 1):
-        word = flat[at]
-        if step in wanted:
-            key = mix(key ^ word.astype(U), 7)
-        at += bits[step][word]
-    return key
+def spread(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, as many as ``sizes`` says, in one row."""
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def holds(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in the sorted ``table``."""
+    return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
 
 
 def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -81,76 +73,64 @@ def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 class Finder:
     """Searches texts for a block of benchmark items."""
 
-    def __init__(self, items: list[tuple[int, bytes]], most_edits: float, repetitions: int, sampled: int, seed: int = 1):
+    def __init__(self, items: list[tuple[int, bytes]], most_edits: float):
+        if not 0 <= most_edits < 1:
+            raise ValueError("most_edits must be at least 0 and below 1")
         words = Words([t for _, t in items], lower=True)
-        self.items = [Item(i, words.hashes[a:b]) for (i, _), a, b in zip(items, words.first, words.first[1:]) if b - a >= LEAST_WORDS]
-        self.most_edits = most_edits
-        self.vocabulary = np.unique(np.concatenate([np.zeros(0, U), *(i.words for i in self.items)]))
-        draw = np.random.default_rng(seed)
-        by_size: dict[int, list[int]] = {}
-        for k, item in enumerate(self.items):
-            by_size.setdefault(int(SIZE_STEP ** int(np.log(len(item.words)) / np.log(SIZE_STEP) + 1e-9) + 1e-9), []).append(k)
-        #: For each window size, the repetitions: bits, places, sorted keys and their items.
+        long = [(i, a, b) for (i, _), a, b in zip(items, words.first, words.first[1:]) if b - a >= LEAST_WORDS]
+        self.items = [Item(i, words.hashes[a:b]) for i, a, b in long]
+        self.sizes = np.array([len(i.words) for i in self.items], np.int64)
+        self.allowed = (most_edits * self.sizes).astype(np.int64)
+        #: Hashes of each item's number and one of its words.
+        self.members = np.unique(np.concatenate([np.zeros(0, U), *(mix(i.words ^ mix(np.array([k], U))) for k, i in enumerate(self.items))]))
+        by_size: dict[int, list[tuple[int, int, int]]] = {}
+        for k, (_, first, _) in enumerate(long):
+            for offset, size in pieces(int(self.sizes[k]), int(self.allowed[k])):
+                by_size.setdefault(size, []).append((first + offset, k, offset))
+        #: For each piece size, the sorted hashes, their items and their places in those.
         self.tables = {}
-        for size, members in by_size.items():
-            windows = np.searchsorted(self.vocabulary, np.array([self.items[k].words[:size] for k in members]))
-            rounds = []
-            for r in range(repetitions):
-                places = sorted(draw.choice(size, min(sampled, size), replace=False).tolist())
-                bits = step_bits(len(self.vocabulary) + 1, places[-1] + 1, 1000 * size + r)
-                keys = embed(windows, bits, places)
-                order = np.argsort(keys, kind="stable")
-                rounds.append((bits, places, keys[order], np.array(members)[order]))
-            self.tables[size] = rounds
-
-    def allowed(self, item: Item) -> int:
-        return int(self.most_edits * len(item.words))
-
-    def candidates(self, words: Words) -> set[tuple[int, int]]:
-        """Pairs of a window's first word and an item, for every window that shares a key with the item."""
-        if not self.items or not len(words.hashes):
-            return set()
-        place = np.minimum(np.searchsorted(self.vocabulary, words.hashes), len(self.vocabulary) - 1)
-        known = self.vocabulary[place] == words.hashes
-        # Words that no item has share one number after those of the vocabulary.
-        numbers = np.where(known, place, len(self.vocabulary)).astype(np.int32)
-        seen = np.concatenate([[0], np.cumsum(known)])
-        end = np.repeat(words.first[1:], np.diff(words.first))
-        found = set()
-        for size, rounds in self.tables.items():
-            last = len(words.hashes) - size + 1
-            if last <= 0:
-                continue
-            first = np.arange(last)
-            enough = seen[size:] - seen[:last] >= size - int(self.most_edits * size * SIZE_STEP) - 1
-            first = first[(first + size <= end[:last]) & enough]
-            if not len(first):
-                continue
-            windows = np.lib.stride_tricks.sliding_window_view(numbers, size)[first]
-            for bits, places, keys, members in rounds:
-                own = embed(windows, bits, places)
-                low, high = np.searchsorted(keys, own, "left"), np.searchsorted(keys, own, "right")
-                for at in np.flatnonzero(high > low).tolist():
-                    found.update((int(first[at]), int(k)) for k in members[low[at]: high[at]])
-        return found
+        for size, rows in by_size.items():
+            at, members, offsets = np.array(rows, np.int64).T
+            keys = words.windows(size)[0][at]
+            order = np.argsort(keys, kind="stable")
+            self.tables[size] = keys[order], members[order], offsets[order]
+
+    def candidates(self, words: Words) -> Iterator[np.ndarray]:
+        """Rows of text, item, first and end word: every occurrence of an item lies within one of them."""
+        for size, (keys, members, offsets) in self.tables.items():
+            own, whole = words.windows(size)
+            at = np.flatnonzero(holds(keys, own) & whole)
+            low = np.searchsorted(keys, own[at], "left")
+            n = np.searchsorted(keys, own[at], "right") - low
+            total = np.cumsum(n)
+            for part in np.split(np.arange(len(at)), np.searchsorted(total, np.arange(STEP, n.sum(), STEP))):
+                if not len(part):
+                    continue
+                row, place = spread(low[part], n[part]), np.repeat(at[part], n[part])
+                k, begin = members[row], place - offsets[row]
+                doc = np.searchsorted(words.first, place, "right") - 1
+                first = np.maximum(begin - self.allowed[k], words.first[doc])
+                end = np.minimum(begin + self.sizes[k] + self.allowed[k], words.first[doc + 1])
+                shared = holds(self.members, mix(words.hashes[spread(first, end - first)] ^ np.repeat(mix(k.astype(U)), end - first)))
+                enough = np.add.reduceat(shared, np.cumsum(end - first) - (end - first), dtype=np.int64) >= self.sizes[k] - self.allowed[k]
+                yield np.stack([doc, k, first, end], 1)[enough]
 
     def search(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int, int]]:
         """For each text and item in it: text's place, item's id, distance, first word, number of words."""
         words = Words(texts, lower=True)
-        pairs: dict[tuple[int, int], list[int]] = {}
-        for at, k in self.candidates(words):
-            pairs.setdefault((int(np.searchsorted(words.first, at, "right")) - 1, k), []).append(at)
-        for (doc, k), starts in sorted(pairs.items()):
-            item, begin, end = self.items[k], words.first[doc], words.first[doc + 1]
-            slack, best, done = self.allowed(item), None, -1
-            for at in sorted(starts):
-                if at <= done:  # within the stretch that was just compared
-                    continue
-                low, high = max(begin, at - slack - len(item.words) // 4), min(end, at + 2 * len(item.words) + slack)
-                done = at + len(item.words) // 2
-                distance, a, b = best_match(item.words, words.hashes[low:high])
-                if distance <= slack and (best is None or distance < best[0]):
-                    best = distance, int(low - begin) + a, b - a
+        stretches: dict[tuple[int, int], list[list[int]]] = {}
+        for doc, k, first, end in np.unique(np.concatenate([np.zeros((0, 4), np.int64), *self.candidates(words)]), axis=0).tolist():
+            known = stretches.setdefault((doc, k), [])
+            if known and first <= known[-1][1]:
+                known[-1][1] = max(end, known[-1][1])
+            else:
+                known.append([first, end])
+        for (doc, k), known in stretches.items():
+            item, best = self.items[k], None
+            for first, end in known:
+                distance, a, b = best_match(item.words, words.hashes[first:end])
+                if distance <= self.allowed[k] and (best is None or distance < best[0]):
+                    best = distance, int(first - words.first[doc]) + a, b - a
             if best:
                 yield doc, item.item_id, *best
 
@@ -164,8 +144,8 @@ def benchmark_blocks(benchmark: DataFrame, block_items: int) -> Iterator[list[tu
         yield [(r["item_id"], bytes(r["text"])) for r in part.orderBy("item_id", "text").collect()]
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, most_edits: float = MOST_EDITS, repetitions: int = REPETITIONS,
-               sampled: int = SAMPLED, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, most_edits: float = MOST_EDITS,
+               block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Benchmark items (item_id, text) that occur in texts of ``docs`` (doc_id, text).
 
     An item occurs where a stretch of the text can be turned into it by changing, adding or
@@ -180,7 +160,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, most_edits: float = MOST_E
     found = docs.sparkSession.createDataFrame([], SCHEMA)
     for items in benchmark_blocks(benchmark, block_items):
         def run(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
-            finder = Finder(items, most_edits, repetitions, sampled)
+            finder = Finder(items, most_edits)
             for (ids,), bodies in chunks(batches):
                 rows = [(ids[doc], *rest) for doc, *rest in finder.search(bodies)]
                 if rows:
@@ -191,8 +171,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, most_edits: float = MOST_E
     return found
 
 
-def drop_leaked(docs: DataFrame, benchmark: DataFrame, most_edits: float = MOST_EDITS, repetitions: int = REPETITIONS,
-                sampled: int = SAMPLED, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, most_edits: float = MOST_EDITS,
+                block_items: int = BLOCK_ITEMS) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
     for items in benchmark_blocks(benchmark, block_items):
         finders: list[Finder] = []
@@ -202,7 +182,7 @@ def drop_leaked(docs: DataFrame, benchmark: DataFrame, most_edits: float = MOST_
             import pandas as pd
 
             if not finders:
-                finders.append(Finder(items, most_edits, repetitions, sampled))
+                finders.append(Finder(items, most_edits))
             batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(list(texts), pa.binary())], names=["row", "text"])
             hits = {rows[doc] for (rows,), bodies in chunks(iter([batch])) for doc, *_ in finders[0].search(bodies)}
             return pd.Series([i in hits for i in range(len(texts))])

@@ -198,6 +198,22 @@ def test_edited_benchmark_items_are_found(spark):
     assert {r.doc_id for r in left.collect()} == {*range(60), 500, 501, 502} - {i for i, _ in found}
 
 
+@pytest.mark.parametrize("n_words", [5, 15, 30, 59])
+def test_items_with_a_fifth_of_their_words_edited_are_found(spark, n_words):
+    draw = random.Random(n_words)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(5))
+    items, rows = [[word() for _ in range(n_words)] for _ in range(40)], []
+    for i, w in enumerate(items):
+        edited = list(w)
+        for _ in range(n_words // 5):
+            at, (removed, added) = draw.randrange(len(edited)), draw.choice([(1, 1), (1, 0), (0, 1)])
+            edited[at: at + removed] = [word()] * added
+        rows.append((i, " ".join([word() for _ in range(20)] + edited + [word() for _ in range(20)])))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(40)}
+
+
 def test_severity_on_held_out_texts(spark):
     """Made-up words stand for insults; the model must learn them from labels alone."""
     draw = random.Random(11)
