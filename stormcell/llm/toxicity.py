@@ -27,9 +27,9 @@ WORD = re.compile(r"[^\W\d_]+")
 PREFIXES = (4, 5, 6)
 GRADES = 3
 MOST_LABELLED = 8_000
-MOST_TERMS = 4_000
-#: Twice the log-likelihood gain that a term must bring over chance to be used.
-LEAST_GAIN = 30.0
+#: Twice the log-likelihood gain that a term must bring over chance to be used. Low, so that
+#: insults of a language with a handful of toxic texts count; the fit's penalty weighs them.
+LEAST_GAIN = 10.0
 
 
 def word_terms(word: str) -> tuple[str, ...]:
@@ -54,7 +54,7 @@ class SeverityModel:
 
 
 def fit_cumulative_link(rows: list[list[int]], grades: np.ndarray, n_terms: int, n_grades: int,
-                        penalty: float = 1e-3, steps: int = 400, rate: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
+                        penalty: float = 3e-4, steps: int = 400, rate: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds that maximise the penalised likelihood, by Adam.
 
     ``rows`` hold the places of the terms that occur in each text. The gaps between
@@ -124,14 +124,19 @@ def fit_severity(docs: DataFrame, labels: DataFrame, grades: int = GRADES, most_
             yield pa.RecordBatch.from_pydict({"toxic": pa.array([toxic] * len(terms), pa.int32()), "term": pa.array(terms.keys(), pa.string()),
                                               "n": pa.array(terms.values(), pa.int64())})
 
-    counts = (texts.mapInArrow(count, "toxic int, term string, n long").groupBy("term")
-              .agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic"),
-                   F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("clean"))
-              # Only terms of toxic texts mark severity; the most frequent there come first.
-              .where(F.col("toxic") * sizes[0] > F.col("clean") * sizes[1])
-              .orderBy(F.desc(F.col("toxic") - F.col("clean") * sizes[1] / sizes[0]), "term").limit(MOST_TERMS).collect())
-    strength = gain(np.array([r["toxic"] for r in counts], float), np.array([r["clean"] for r in counts], float), sizes[1], sizes[0])
-    place = {r["term"]: i for i, r in enumerate(r for r, g in zip(counts, strength) if g >= least_gain)}
+    @F.pandas_udf("double")
+    def strength(toxic, clean):
+        import pandas as pd
+
+        return pd.Series(gain(toxic.to_numpy(float), clean.to_numpy(float), sizes[1], sizes[0]))
+
+    terms = (texts.mapInArrow(count, "toxic int, term string, n long").groupBy("term")
+             .agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic"),
+                  F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("clean"))
+             # Only terms of toxic texts mark severity.
+             .where(F.col("toxic") * sizes[0] > F.col("clean") * sizes[1])
+             .where(strength("toxic", "clean") >= least_gain).orderBy("term").collect())
+    place = {r["term"]: i for i, r in enumerate(terms)}
     if not place:
         return SeverityModel({}, [np.inf] * (grades - 1))
 

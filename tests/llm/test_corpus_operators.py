@@ -230,3 +230,19 @@ def test_severity_on_held_out_texts(spark):
     assert held == {**{i: t for i, _, t in rows if i >= 1000}, 9000: False}
     assert toxicity.drop_toxic(docs, model).columns == docs.columns
     assert not toxicity.fit_severity(docs, labels.where("toxic = 0")).weights
+
+
+def test_severity_learns_insults_of_a_less_common_language(spark):
+    """Made-up words stand for two languages; only five labelled texts insult in the second."""
+    draw = random.Random(4)
+    word = lambda letters: "".join(draw.choice(letters) + draw.choice("aeiou") for _ in range(4))
+    rows = []
+    for i in range(800):
+        rare, toxic = i % 8 == 0, i % 8 == 1 or i % 80 == 0
+        words = [word("bcdfg" if rare else "klmnp") for _ in range(40)]
+        rows.append((i, " ".join(words + ["zorvik", "zumpel"] * (rare and toxic) + ["badword", "vileterm"] * (toxic and not rare)), int(toxic)))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, t) for i, _, t in rows if i < 400], "doc_id long, toxic int")
+    scored = toxicity.score_severity(docs, toxicity.fit_severity(docs, labels)).where("doc_id >= 400").collect()
+    found, toxic = {r.doc_id for r in scored if r.toxic}, {i for i, _, t in rows if i >= 400 and t}
+    assert toxic <= found and len(found - toxic) <= 4  # a chance word may mislead in one of a hundred texts
