@@ -214,6 +214,17 @@ def test_items_with_a_fifth_of_their_words_edited_are_found(spark, n_words):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(40)}
 
 
+def test_items_cut_off_by_the_end_of_a_text_are_found(spark):
+    """Texts shorter than the item itself, and items that end a longer text with words missing."""
+    words = [f"w{i}" for i in range(59)]
+    before = [f"v{i}" for i in range(30)]
+    texts = [words[:48], words[11:], words[5:53], before + words[:48], words[11:] + before, words[:47]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    assert {r.doc_id: r.distance for r in decontaminate.find_leaks(docs, benchmark).collect()} == dict.fromkeys(range(5), 11)
+    assert [r.doc_id for r in decontaminate.drop_leaked(docs, benchmark).collect()] == [5]
+
+
 def test_severity_on_held_out_texts(spark):
     """Made-up words stand for insults; the model must learn them from labels alone."""
     draw = random.Random(11)
