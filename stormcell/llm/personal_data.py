@@ -27,10 +27,13 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 URL = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*://[^\s\"'<>]+")
 ACCOUNT = re.compile(r"(?i:account|iban|password|secret|token|api[_-]?key)[\s:=#\"']{1,8}([A-Za-z0-9_+/-]*[0-9][A-Za-z0-9_+/-]*)")
+#: An international account number, also printed in groups; capitals after it may be other words.
+GROUPED = re.compile(r"(?i:account|iban)[\s:=#\"']{1,8}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}|[a-z]{2}[0-9]{2}(?: ?[a-z0-9]){11,30})")
 
 LOCAL_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 IP_CHARS = frozenset("0123456789.")
 CARD_CHARS = frozenset("0123456789 -")
+ACCOUNT_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_+/-")
 SCHEME_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+.-")
 CUES = ("account", "iban", "password", "secret", "token", "api_key", "api-key", "apikey")
 
@@ -42,6 +45,23 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def passes_check_digits(number: str) -> bool:
+    """Whether an international account number leaves 1 when divided by 97, letters counting from 10."""
+    return int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
+
+
+def grouped_account(text: str, at: int) -> tuple[int, int] | None:
+    """The longest valid international account number after the cue at ``at``, made of whole groups."""
+    if m := GROUPED.match(text, at):
+        for end in range(m.end(), m.start(1) + 14, -1):
+            number = text[m.start(1): end].replace(" ", "")
+            if len(number) < 15:
+                break
+            if text[end - 1] != " " and text[end: end + 1] not in ACCOUNT_CHARS and passes_check_digits(number):
+                return m.start(1), end
+    return None
+
+
 def run_before(text: str, at: int, chars: frozenset, floor: int = 0) -> int:
     """Where the run of ``chars`` that ends before ``at`` starts, ``floor`` at the earliest."""
     while at > floor and text[at - 1] in chars:
@@ -118,7 +138,10 @@ def find_spans(text: str, cues) -> list[Span]:
                 spans.append((start, 4, m.end()))
                 done["url"] = m.end()
         elif cue == "a" and at >= done["account"]:
-            if m := ACCOUNT.match(text, at):
+            if number := grouped_account(text, at):
+                spans.append((number[0], 5, number[1]))
+                done["account"] = number[1]
+            elif m := ACCOUNT.match(text, at):
                 if m.end() - m.start(1) >= 6:
                     spans.append((m.start(1), 5, m.end()))
                     done["account"] = m.end()

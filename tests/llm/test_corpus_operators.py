@@ -169,6 +169,19 @@ def test_personal_data_equals_plain_search():
         assert [s for s in personal_data.find_spans(text, cues) if s[1] < 4] == expected
 
 
+@pytest.mark.parametrize("number, after", [
+    # Account numbers from public examples of the format, not of real accounts.
+    ("DE89 3704 0044 0532 0130 00", " is it"), ("DE89 3704 0044 0532 0130 00", " BIC X1"), ("de89 37040044 0532013000", ""),
+    ("GB82 WEST 1234 5698 7654 32", "."), ("NO93 8601 1117 947", "\n"), ("DE89370400440532013000", " and"),
+])
+def test_account_numbers_printed_in_groups(number, after):
+    text = f"IBAN: {number}{after}"
+    found = [text[start:end] for start, kind, end in personal_data.find_spans(text, personal_data.automaton()) if kind == 5]
+    assert found == [number]
+    wrong = text.replace("8", "7", 1)
+    assert " " not in number or not [s for s in personal_data.find_spans(wrong, personal_data.automaton()) if s[1] == 5]
+
+
 def test_archives_are_read_back(spark):
     long = "<p>é</p>" * 40
     pages = spark.createDataFrame([(3, "u\r\n3", long), (1, "u1", long), (2, None, "short"), (4, "", "short"), (5, "u5", None), (None, "n", long)], "page_id long, url string, html string")
