@@ -5,9 +5,10 @@ from __future__ import annotations
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stormcell.llm import (decontaminate, exact_dedup, near_duplicates, packing, personal_data, repeats, token_counts,
-                           token_files, toxicity, warc)
+from stormcell.llm import (decontaminate, exact_dedup, near_duplicates, packing, personal_data, repeated_lines, repeats,
+                           token_alignment, token_counts, token_files, toxicity, warc)
 
 
 BATCH_ROWS = 1_000
@@ -72,3 +73,17 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share three quarters of their 5-word shingles."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, with a digest of the groups they form."""
+    aligned = token_alignment.align_tokens(table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256)).alias("groups_sha256")
+    found = token_alignment.score_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def repeated_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove lines that at least five documents share, but for the last document with each."""
+    left = repeated_lines.drop_repeated_lines(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
