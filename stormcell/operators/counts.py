@@ -140,3 +140,17 @@ def station_coverage(readings: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_days"), F.sum("n").alias("n_readings"))
             .withColumn("coverage", F.col("n_days") / days_in_year(F.col("year"))))
 
+
+
+def reading_count_rollup(readings: DataFrame) -> DataFrame:
+    """level, station, year, month, n: all rows counted per station, per year, per calendar month and in total.
+
+    The readings are counted once, by all three together; the levels are sums of those few counts. An
+    empty table still has its total, 0.
+    """
+    counts = readings.groupBy("station", year_of("date").alias("year"), month_of("date").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    nothing = readings.sparkSession.range(1).select(*(F.lit(None).cast(t).alias(c) for c, t in (("station", "string"), ("year", "int"), ("month", "int"))), F.lit(0).cast("long").alias("n"))
+    station, year, month = F.col("station"), F.col("year"), F.col("month")
+    level = F.when(F.grouping(station) == 0, "station").when(F.grouping(year) == 0, "year").when(F.grouping(month) == 0, "month").otherwise("total")
+    levels = counts.union(nothing).groupingSets([[station], [year], [month], []], station, year, month).agg(level.alias("level"), F.sum("n").alias("n"))
+    return levels.where((F.col("level") == "total") | F.coalesce(station, year.cast("string"), month.cast("string")).isNotNull()).select("level", "station", "year", "month", "n")

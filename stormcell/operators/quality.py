@@ -123,3 +123,17 @@ def late_arrival_counts(temperature: DataFrame, lag_days: int = 30, since_year:
             .withColumn("lag_days", lag).where(F.col("lag_days") > lag_days))
     return (rows.groupBy("station", year_of("date").alias("year"))
             .agg(F.count(F.lit(1)).alias("n_late"), F.max("lag_days").cast("int").alias("max_lag_days")))
+
+
+def backfilled_readings(delivered: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """feed, station, date, time, value, quality, origin: delivered readings, with gaps filled from uploaded ones.
+
+    Both inputs have feed, station, date, time, value and quality. Of a key's rows a delivered value
+    comes first, then the greatest uploaded value, then a delivered null. One aggregate over both decides
+    that, so neither order nor repeats matter and repeated rows collapse before the shuffle.
+    """
+    rank = F.when(F.col("value").isNotNull(), 2).otherwise(0)
+    rows = (delivered.withColumns({"rank": rank, "origin": F.lit("delivered")})
+            .unionByName(uploaded.withColumns({"rank": F.lit(1), "origin": F.lit("uploaded")})))
+    best = rows.groupBy("feed", *READING_KEY).agg(F.max(F.struct("rank", "value", "quality", "origin")).alias("w"))
+    return best.select("feed", *READING_KEY, "w.value", "w.quality", "w.origin")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormcell.operators import anomaly
+from stormcell.operators import anomaly, changes
 from stormcell.plans.common import Tables, publish_report
 
 
@@ -62,3 +62,8 @@ def regional_rain_anomaly(spark: SparkSession, folder: str) -> DataFrame:
     difference and ratio."""
     t = Tables(spark, folder)
     return anomaly.regional_rain_anomaly(t.precipitation_obs, t.regional_stations)
+
+
+def regional_anomaly_change_years(spark: SparkSession, folder: str) -> DataFrame:
+    """The levels of the yearly regional anomaly, cut where the level changes rather than at a chosen year."""
+    return changes.change_years(yearly_regional_anomaly(spark, folder))

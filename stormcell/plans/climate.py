@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormcell.operators import counts, extremes, means, readings
+from stormcell.operators import counts, extremes, hourly, means, neighbours, readings
 from stormcell.plans.common import Tables, publish_report
 
 
@@ -176,3 +176,26 @@ def station_anomaly_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Per station, the three warmest and three coldest months (1960-2014) against
     the station's own 1961-1990 normal."""
     return means.station_anomaly_extremes(Tables(spark, folder).temperature_obs, k=3)
+
+
+def reading_count_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """All temperature rows counted per station, per year, per calendar month and in total, in one report."""
+    return counts.reading_count_rollup(Tables(spark, folder).temperature_obs)
+
+
+def neighbour_temperature_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Station-days against the median of stations at most 100 km away; more than 10 degrees off is suspect."""
+    t = Tables(spark, folder)
+    return neighbours.neighbour_temperature_check(t.temperature_obs, t.weather_stations)
+
+
+def station_climate_indices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per automatic station and year: frost, ice and summer days, tropical nights, wet days, days of heavy rain."""
+    t = Tables(spark, folder)
+    return hourly.climate_indices(t.hourly_temperature, t.hourly_precipitation)
+
+
+def regional_heat_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of at least three days on which the region's mean daily maximum is above 25 degrees."""
+    t = Tables(spark, folder)
+    return hourly.heat_waves(t.hourly_temperature, t.regional_stations)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stormcell.operators import backtest, forecast
-from stormcell.plans.common import Tables, publish_report
+from stormcell.operators import backtest, forecast, temperature_model
+from stormcell.plans.common import Tables, input_tag, publish_report
+from stormcell.session import output_path
 
 
 def station_distances(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +54,23 @@ def kernel_width_search(spark: SparkSession, folder: str, first_day: str | None
     """Distance, day and hour widths ranked by forecast error on all readings, or on those of a window."""
     t = Tables(spark, folder)
     return backtest.kernel_width_search(t.temperature_obs, t.weather_stations, first_day, last_day)
+
+
+def train_temperature_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the temperature model to readings before 2013-07-04, save it, and predict all later ones.
+
+    The predictions are made by the model as it is loaded from where it was saved. The errors of model and
+    baseline on the later readings are published as the report ``temperature_model_errors``.
+    """
+    t = Tables(spark, folder)
+    readings = temperature_model.placed_readings(t.temperature_obs, t.weather_stations)
+    first_day = F.lit(temperature_model.FIRST_TEST_DAY)
+    training, later = readings.where(F.col("date") < first_day), readings.where(F.col("date") >= first_day)
+    model = None
+    if not training.isEmpty():
+        path = output_path(spark, "models", "temperature", input_tag(folder))
+        temperature_model.fit_temperature_model(training).write().overwrite().save(path)
+        model = PipelineModel.load(path)
+    predictions = temperature_model.predict(model, later)
+    publish_report(spark, temperature_model.prediction_errors(predictions, training), "temperature_model_errors", ["predictor"], folder)
+    return predictions

@@ -119,3 +119,20 @@ def clean_monthly_station_mean(spark: SparkSession, folder: str, first_year: int
     t = Tables(spark, folder)
     readings = filter_years(t.temperature_obs, first_year, last_year)
     return monthly_station_mean(clean_readings(readings, t.weather_stations), first_year, last_year)
+
+
+def backfill_current_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Current readings of both feeds, with gaps filled from uploaded files, written as a table by feed and year.
+
+    Parsing the uploads quarantines malformed lines with their reason (``quarantined_lines``). The table is
+    replaced on every run, so a rerun leaves the same rows.
+    """
+    t = Tables(spark, folder)
+    columns = ["feed", *quality.READING_KEY, "value", "quality"]
+    delivered = [quality.current_rows(rows).withColumn("feed", F.lit(feed)).select(columns)
+                 for feed, rows in (("temperature", t.temperature_obs), ("precipitation", t.precipitation_obs))]
+    filled = quality.backfilled_readings(delivered[0].union(delivered[1]), parse_reading_lines(spark, folder).select(columns))
+    path = output_path(spark, "backfilled", input_tag(folder))
+    rows = filled.withColumn("year", year_of("date"))
+    rows.hint("rebalance", "feed", "year").write.mode("overwrite").partitionBy("feed", "year").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(filled.columns)

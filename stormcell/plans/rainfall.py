@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormcell.operators import hourly, screens
 from stormcell.operators import precipitation as precip
-from stormcell.operators import screens
 from stormcell.plans.common import Tables, publish_report
 
 
@@ -80,3 +80,19 @@ def warm_days_at_wet_stations(spark: SparkSession, folder: str) -> DataFrame:
 def daily_precipitation_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly coverage and total of every station-day of precipitation."""
     return precip.daily_precipitation_completeness(Tables(spark, folder).precipitation_obs)
+
+
+def station_rainfall_duration_maxima(spark: SparkSession, folder: str) -> DataFrame:
+    """Per automatic station and year, the most rain within 1, 3, 6, 12 and 24 consecutive hours."""
+    return hourly.rainfall_duration_maxima(Tables(spark, folder).hourly_precipitation)
+
+
+def station_precipitation_climatology(spark: SparkSession, folder: str) -> DataFrame:
+    """Each automatic station's normal monthly precipitation 1993-2016, from complete days only."""
+    return hourly.precipitation_climatology(Tables(spark, folder).hourly_precipitation)
+
+
+def temperature_at_rainfall(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current precipitation reading with the temperature last measured at its station."""
+    t = Tables(spark, folder)
+    return hourly.temperature_at_rainfall(t.precipitation_obs, t.temperature_obs)

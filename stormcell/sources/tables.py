@@ -94,6 +94,8 @@ SUPPLY_SCHEMA = T.StructType([
 SCHEMAS = {
     "temperature_obs": READINGS_SCHEMA,
     "precipitation_obs": READINGS_SCHEMA,
+    "hourly_temperature": READINGS_SCHEMA,
+    "hourly_precipitation": READINGS_SCHEMA,
     "obs_lines": OBS_LINES_SCHEMA,
     "weather_stations": STATIONS_SCHEMA,
     "regional_stations": STATIONS_SCHEMA,

@@ -12,7 +12,7 @@ from stormcell.plans import anomalies, climate, forecasts, ingest, rainfall, ret
 from stormcell.plans.sql import load_all_sql
 
 JOB_MODULES = (anomalies, climate, forecasts, ingest, rainfall, retail, streams)
-TABLES = ("temperature_obs", "precipitation_obs", "obs_lines", "weather_stations", "regional_stations",
+TABLES = ("temperature_obs", "precipitation_obs", "hourly_temperature", "hourly_precipitation", "obs_lines", "weather_stations", "regional_stations",
           "employee", "dept", "parts", "stock_item", "provider", "city", "supply")
 
 
