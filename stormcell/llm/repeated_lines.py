@@ -113,14 +113,15 @@ def drop_repeated_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS,
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     frequent = keep(frequent_lines(docs, least_documents, least_length, batches, fan_in).withColumn("key_hash", F.xxhash64("key")), "frequent-lines")
-    placed = (docs.select("doc_id", "text_hash", F.posexplode(lines_of()).alias("place", "line")).withColumn("line", line_key("line"))
-              .where(F.length("line") >= least_length).select("doc_id", "text_hash", "place", F.unhex(F.md5("line")).alias("key")))
+    long_keys = F.transform(F.transform(lines_of(), line_key), lambda k: F.when(F.length(k) >= least_length, F.unhex(F.md5(k))))
+    placed = docs.select("doc_id", "text_hash", F.posexplode(long_keys).alias("place", "key")).where("key IS NOT NULL")
     possible, _ = split_by_key(placed.withColumn("key_hash", F.xxhash64("key")), "key_hash", frequent)
     cuts = keep(possible.join(frequent.drop("key_hash"), "key").where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
                 .groupBy(F.col("doc_id").alias("cut_id"), "text_hash").agg(F.sort_array(F.collect_set("place")).alias("cuts")), "line-cuts")
     touched, whole = split_by_key(docs, "text_hash", cuts)
     same = (touched["text_hash"] == cuts["text_hash"]) & touched["doc_id"].eqNullSafe(cuts["cut_id"])
-    lines = touched.join(cuts, same, "left").select("doc_id", lines_of().alias("lines"), F.coalesce("cuts", F.array().cast("array<int>")).alias("cuts"))
+    # The cuts grow with the corpus, so they are never sent to every task, however few they seem.
+    lines = touched.join(cuts.hint("merge"), same, "left").select("doc_id", lines_of().alias("lines"), F.coalesce("cuts", F.array().cast("array<int>")).alias("cuts"))
     # What is left are the stretches between the dropped lines.
     stretches = F.arrays_zip(F.concat(F.array(F.lit(0)), F.transform("cuts", lambda c: c + 1)).alias("a"), F.concat("cuts", F.array(F.size("lines"))).alias("b"))
     left = F.flatten(F.transform(stretches, lambda s: F.slice("lines", s["a"] + 1, s["b"] - s["a"])))
