@@ -73,11 +73,13 @@ def drop_exact_duplicates(docs: DataFrame, fan_in: int = FAN_IN, largest: bool =
     """The rows of ``docs`` that stay, with all their columns. One row of each text remains."""
     rows = keep(digested(docs).withColumn("row", F.monotonically_increasing_id()), "digests")
     copied = keep(merge_runs(rows, fan_in, largest).where("size > 1")
-                  .select(F.lower(F.hex("digest")).alias("_digest"), F.col("best.doc_id").alias("_stays"), F.lit(True).alias("_copied")), "copied-texts")
-    marked = docs.withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).withColumn("_hash", F.xxhash64("_digest"))
-    suspects, rest = split_by_key(marked, "_hash", copied.select(F.xxhash64("_digest").alias("_hash")))
-    checked = suspects.join(copied, "_digest", "left").where(F.isnull("_copied") | F.col("doc_id").eqNullSafe(F.col("_stays")))
+                  .select(F.lower(F.hex("digest")).alias("digest"), F.col("best.doc_id").alias("stays"), F.lit(True).alias("copied")), "copied-texts")
+    # The whole row travels as one column, so none of its names can clash with those used here.
+    packed = (docs.select(F.struct("*").alias("doc"), F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest"))
+              .withColumn("hash", F.xxhash64("digest")))
+    suspects, rest = split_by_key(packed, "hash", copied.select(F.xxhash64("digest").alias("hash")))
+    checked = suspects.join(copied, "digest", "left").where(F.isnull("copied") | F.col("doc.doc_id").eqNullSafe(F.col("stays")))
     # Copies are gone now. Only rows that repeat id and text are left to drop, and a shuffle
     # of its own for them lets Spark split a text with very many copies in the join above.
-    single = checked.drop("_stays", "_copied").repartition("_digest").dropDuplicates(["_digest"])
-    return single.select(rest.columns).union(rest).drop("_digest", "_hash")
+    single = checked.select("doc", "digest").repartition("digest").dropDuplicates(["digest"])
+    return single.select("doc").union(rest.select("doc")).select("doc.*")

@@ -226,7 +226,9 @@ def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     found = near_duplicates(docs, percent)
     key = ["doc_id", "text_hash"]
     gone = keep(found.groupBy(key).agg(F.max("representative").alias("stays")).where("NOT stays")
-                .select(F.col("doc_id").alias("_gone_id"), F.col("text_hash").alias("_hash")), "near-copies")
-    suspects, rest = split_by_key(docs.withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit("")))), "_hash", gone)
-    same = (suspects["_hash"] == gone["_hash"]) & suspects["doc_id"].eqNullSafe(gone["_gone_id"])
-    return suspects.join(gone, same, "left_anti").union(rest).drop("_hash")
+                .select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("hash")), "near-copies")
+    # The whole row travels as one column, so none of its names can clash with those used here.
+    packed = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
+    suspects, rest = split_by_key(packed, "hash", gone)
+    same = (suspects["hash"] == gone["hash"]) & suspects["doc.doc_id"].eqNullSafe(gone["gone_id"])
+    return suspects.join(gone, same, "left_anti").select("doc").union(rest.select("doc")).select("doc.*")
