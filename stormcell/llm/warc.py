@@ -15,11 +15,11 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stormcell.llm.scratch import keep, new_folder, partitions
+from stormcell.llm.token_files import open_folder
 
 LEAST_REVISIT_BYTES = 100
 LARGEST_GAP = 64 * 1024
@@ -93,7 +93,7 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
                       F.when(~F.col("revisit"), F.col("payload")).otherwise(F.lit(b"")).alias("payload")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(folder)
+        system, base = open_folder(folder)
         system.create_dir(base, recursive=True)
         name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
         with system.open_output_stream(f"{base}/{name}", compression=None) as out:
@@ -141,7 +141,7 @@ def read_records(index: DataFrame) -> DataFrame:
             for archive, offset, length in zip(*(c.to_pylist() for c in batch.columns)):
                 by_archive.setdefault(archive, []).append((offset, length))
             for archive, places in by_archive.items():
-                system, name = fs.FileSystem.from_uri(archive)
+                system, name = open_folder(archive)
                 with system.open_input_file(name) as source:
                     for group in merge_ranges(places):
                         begin = group[0][0]
