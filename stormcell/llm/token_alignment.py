@@ -8,6 +8,7 @@ the same windows return all over a corpus, so each task aligns a window once and
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,10 @@ from stormcell.operators.joins import bounded_broadcast
 
 PIECE_SPACE = "▁"
 MOST_WINDOWS = 1_000_000
-#: Windows of more tokens are aligned each time.
-LONGEST_KEPT = 64
+#: Windows whose ids take more bytes are aligned each time.
+LONGEST_KEPT = 256
+#: Parts the ids of both sides; no token has this id.
+BETWEEN = b"\xff" * 4
 LONGEST_WORD = 64
 SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<struct<pair: long, n: long>>"
 
@@ -52,6 +55,7 @@ class PieceEncoder:
         self.model = SentencePieceProcessor(model_file=path)
         self.most = most
         self.known: dict[str, bytes] = {}
+        self.spaced = np.array([p.startswith(b" ") for p in self.pieces()])
 
     def pieces(self) -> list[bytes]:
         """Each id's bytes."""
@@ -61,19 +65,25 @@ class PieceEncoder:
             out.append(bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace(PIECE_SPACE, " ").encode())
         return out
 
-    def direct(self, texts: list[str]) -> list[bytes]:
-        return [np.array(ids, "<u4").tobytes() for ids in self.model.encode(texts, num_threads=1)]
+    def direct(self, text: str) -> bytes:
+        return array("I", self.model.encode(text)).tobytes()
+
+    def apart(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word. Words without spaces are encoded together and told apart by the pieces that start with one."""
+        ids = self.direct(" ".join(words))
+        starts = (np.flatnonzero(self.spaced[np.frombuffer(ids, "<u4")]) * 4).tolist()
+        return {w: ids[a:b] for w, a, b in zip(words, starts, [*starts[1:], len(ids)])}
 
     def encode(self, text: str) -> bytes:
         words = text.split(" ")
         if "" in words or PIECE_SPACE in text:  # neighbouring spaces may share a piece
-            return self.direct([text])[0]
+            return self.direct(text)
         ids = list(map(self.known.get, words))
         if None in ids:
             if len(self.known) > self.most:
                 self.known.clear()
             new = list(dict.fromkeys(w for w, i in zip(words, ids) if i is None))
-            made = dict(zip(new, self.direct(new)))
+            made = self.apart(new)
             self.known.update((w, i) for w, i in made.items() if len(w) <= LONGEST_WORD)
             ids = [made[w] if i is None else i for w, i in zip(words, ids)]
         return b"".join(ids)
@@ -90,74 +100,85 @@ class Aligner:
         special = self.a.tokenizer.get_added_tokens_decoder()
         self.bytes_a = [b"" if i in special else bytes(map(alphabet.get, vocabulary.get(i, ""))) for i in range(max(vocabulary) + 1)]
         self.bytes_b = self.b.pieces()
-        self.sizes = [np.array([len(p) for p in pieces]) for pieces in (self.bytes_a, self.bytes_b)]
+        self.sizes = [list(map(len, pieces)) for pieces in (self.bytes_a, self.bytes_b)]
+        self.names = list(map(str, range(max(map(len, self.sizes)))))
+        self.lengths = [np.array(size) for size in self.sizes]
         self.spaced = [np.array([p.startswith(b" ") for p in pieces]) for pieces in (self.bytes_a, self.bytes_b)]
         self.most = most
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[tuple[bytes, bytes], int] = {}
-        self.groups: list[str] = []
-        self.texts: list[tuple[bytes, bytes]] = []
-        self.n_groups: list[int] = []
-        self.pairs: list[np.ndarray] = []
-
-    def align(self, window: tuple[bytes, bytes]) -> int:
-        """The number of a window that is not known yet. A pointer moves through each side's tokens;
-        the one whose token ends first goes on, and a group is complete when both end."""
-        a, b = (np.frombuffer(w, "<u4").tolist() for w in window)
-        ends_a, ends_b = (np.cumsum(size[ids]).tolist() for size, ids in zip(self.sizes, (a, b)))
-        groups, links, i, j, first = [], [], 0, 0, (0, 0)
-        while i < len(a):
-            links.append(a[i] << 32 | b[j])
-            end_a, end_b = ends_a[i], ends_b[j]
-            i += end_a <= end_b
-            j += end_b <= end_a
-            if end_a == end_b:
-                groups.append(",".join(map(str, a[first[0]:i])) + "|" + ",".join(map(str, b[first[1]:j])))
-                first = i, j
-        number = len(self.groups)
-        self.groups.append(";".join(groups))
-        self.n_groups.append(len(groups))
-        self.texts.append((b"".join([self.bytes_a[t] for t in a]), b"".join([self.bytes_b[t] for t in b])))
-        self.pairs.append(np.array(links, np.int64))
-        if len(a) + len(b) <= LONGEST_KEPT:
-            self.known[window] = number
-        return number
-
-    def windows(self, text: str) -> tuple[int, int, list[int]] | None:
-        """Numbers of tokens on both sides and the text's windows, or None if the tokens do not spell the text."""
-        raw = self.a.encode(" " + text), self.b.encode(text)
-        ids = [np.frombuffer(r, "<u4") for r in raw]
-        ends = [np.cumsum(size[i]) for size, i in zip(self.sizes, ids)]
+        #: What ``align`` found for a window, by the ids of both sides.
+        self.known: dict[bytes, tuple] = {}
+
+    def align(self, ids_a: bytes, ids_b: bytes) -> tuple[str, int, bytes, bytes]:
+        """Align a window: its groups and their number, its text, and its links as 64-bit numbers.
+
+        Two pointers move through the tokens. The one whose token ends first goes on, and a group is
+        complete when both end.
+        """
+        a, b = (memoryview(ids).cast("I").tolist() for ids in (ids_a, ids_b))
+        text = b"".join([self.bytes_a[t] for t in a])
+        if text != b"".join([self.bytes_b[t] for t in b]):
+            return "", 0, b"", b""  # the text will not match either
+        (size_a, size_b), name = self.sizes, self.names
+        groups, links, i, j, n = [], [], 0, 0, len(a)
+        x, y = a[0], b[0]
+        end_a, end_b, left, right = size_a[x], size_b[y], name[x], name[y]
+        while True:
+            links.append(x << 32 | y)
+            if end_a < end_b:
+                i += 1
+                x = a[i]
+                end_a += size_a[x]
+                left += "," + name[x]
+            elif end_b < end_a:
+                j += 1
+                y = b[j]
+                end_b += size_b[y]
+                right += "," + name[y]
+            else:
+                groups.append(left + "|" + right)
+                i, j = i + 1, j + 1
+                if i == n:
+                    return ";".join(groups), len(groups), text, array("q", links).tobytes()
+                x, y = a[i], b[j]
+                end_a, end_b, left, right = end_a + size_a[x], end_b + size_b[y], name[x], name[y]
+
+    def windows(self, text: str) -> tuple[int, int, list[tuple]] | None:
+        """Numbers of tokens on both sides and the text's aligned windows, or None if the tokens do not spell the text."""
+        raw_a, raw_b = self.a.encode(" " + text), self.b.encode(text)
+        ids = [np.frombuffer(r, "<u4") for r in (raw_a, raw_b)]
+        ends = [np.cumsum(size[i]) for size, i in zip(self.lengths, ids)]
         if ends[0][-1] != ends[1][-1]:
             return None
         before = [np.flatnonzero(spaced[i[1:]]) for spaced, i in zip(self.spaced, ids)]
         _, x, y = np.intersect1d(ends[0][before[0]], ends[1][before[1]], assume_unique=True, return_indices=True)
-        cuts_a, cuts_b = ([0, *(4 * (b[at] + 1)).tolist(), len(r)] for b, at, r in zip(before, (x, y), raw))
-        keys = [(raw[0][a:b], raw[1][c:d]) for a, b, c, d in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        cuts_a, cuts_b = ([0, *(4 * (b[at] + 1)).tolist(), len(r)] for b, at, r in zip(before, (x, y), (raw_a, raw_b)))
+        keys = [raw_a[a:b] + BETWEEN + raw_b[c:d] for a, b, c, d in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
         found = list(map(self.known.get, keys))
         if None in found:
-            for at, number in enumerate(found):
-                if number is None:
-                    found[at] = self.known[keys[at]] if keys[at] in self.known else self.align(keys[at])
-        whole = (" " + text).encode()
-        if b"".join([self.texts[w][0] for w in found]) != whole or b"".join([self.texts[w][1] for w in found]) != whole:
-            return None
+            new = {}
+            for at, window in enumerate(found):
+                if window is None:
+                    key = keys[at]
+                    if key not in new:
+                        new[key] = self.align(raw_a[cuts_a[at]:cuts_a[at + 1]], raw_b[cuts_b[at]:cuts_b[at + 1]])
+                    found[at] = new[key]
+            self.known.update((k, w) for k, w in new.items() if len(k) <= LONGEST_KEPT)
         return len(ids[0]), len(ids[1]), found
 
     def rows(self, texts: list[str]) -> Iterator[tuple]:
         """Per text: tokens on both sides, groups, links, the groups' ids, and the distinct links with how often each occurs."""
         for text in texts:
-            if len(self.groups) > self.most:
-                self.forget()
+            if len(self.known) > self.most:
+                self.known.clear()
             aligned = self.windows(text) if text else None
-            if not aligned:
-                yield 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-                continue
-            n_a, n_b, found = aligned
-            pairs, n = np.unique(np.concatenate([self.pairs[w] for w in found]), return_counts=True)
-            yield n_a, n_b, sum([self.n_groups[w] for w in found]), int(n.sum()), ";".join([self.groups[w] for w in found]), pairs, n
+            if aligned:
+                n_a, n_b, found = aligned
+                groups, n_groups, spelt, links = zip(*found)
+                if b"".join(spelt) == (" " + text).encode():
+                    pairs, n = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
+                    yield n_a, n_b, sum(n_groups), int(n.sum()), ";".join(groups), pairs, n
+                    continue
+            yield 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
