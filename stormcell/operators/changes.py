@@ -61,7 +61,8 @@ def change_years(series: DataFrame, by: list[str] | None = None, least_years: in
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("year")
-        parts = np.split(group, best_segments(group["difference"].to_numpy(), least_years, penalty)[1:])
+        starts = best_segments(group["difference"].to_numpy(), least_years, penalty)
+        parts = [group.iloc[a:b] for a, b in zip(starts, [*starts[1:], len(group)])]
         return pd.DataFrame([(*(p[c].iloc[0] for c in by), p["year"].iloc[0], p["year"].iloc[-1], len(p), p["difference"].mean()) for p in parts],
                             columns=[*by, "first_year", "last_year", "n_years", "mean"])
 
