@@ -23,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from stormcell.llm.words import Words, mix
+from stormcell.llm.words import BASE, Words, mix
 
 #: Of longer pieces only so many words are looked up, which finds no less.
 PIECE_WORDS = 8
@@ -106,22 +106,16 @@ class Pieces:
             yield from table.look_up(keys[places], places)
 
 
-def follow(coins: np.ndarray, at: np.ndarray, direction: int, steps: set[int]) -> dict[int, np.ndarray]:
-    """Where the walks that start ``at`` stand at each of ``steps``; ``coins`` holds 64 random bits for every word."""
-    found = {}
-    for step in range(max(steps) + 1):
-        if step in steps:
-            found[step] = at
-        at = at + direction * (coins[at] >> U(step) & U(1)).astype(np.int64)
-    return found
+def follow(coins: np.ndarray, at: np.ndarray, direction: int, steps: np.ndarray) -> list[np.ndarray]:
+    """Where the walks that start ``at`` stand at each step.
 
-
-def key_of(hashes: np.ndarray, stands: dict[int, np.ndarray], places: list[int]) -> np.ndarray:
-    """One key for each walk, from the words it stood on at ``places``."""
-    key = U(len(places))
-    for place in places:
-        key = mix(hashes[stands[place]] ^ key, 7)
-    return key
+    Walk ``i`` takes ``steps[i]`` steps, which must not grow with ``i``. ``coins`` holds 64 random bits for every word.
+    """
+    stands = []
+    for step, walking in enumerate(np.searchsorted(-steps, -np.arange(steps.max(initial=0)), "left").tolist()):
+        at = at[:walking] if not step else (at + direction * (coins[at] >> U(step - 1) & U(1)).astype(np.int64))[:walking]
+        stands.append(at)
+    return stands
 
 
 class Walks:
@@ -131,22 +125,39 @@ class Walks:
         hashes, draw = passages.words.hashes, random.Random(1)
         self.vocabulary = np.unique(hashes[spread(passages.first, passages.sizes)])
         self.most_allowed = int(passages.allowed.max(initial=0))
-        band = np.floor(np.log(np.maximum(passages.sizes, 1)) / np.log(SIZE_STEP) + 1e-9)
+        band = np.floor(np.log(passages.sizes) / np.log(SIZE_STEP) + 1e-9)
         windows = np.floor(SIZE_STEP ** band + 1e-9).astype(np.int64)
-        #: For each window size, the least number of its words that passages must have.
-        self.least_known = {size: size - int(passages.allowed[windows == size].max()) for size in np.unique(windows).tolist()}
-        #: For each walk and window size, the sampled places and the passages' keys.
-        self.walks: list[dict[int, list[tuple[list[int], Table]]]] = []
+        #: For each window size, largest first, the least number of its words that passages must have.
+        self.least_known = {size: size - int(passages.allowed[windows == size].max()) for size in np.unique(windows)[::-1].tolist()}
+        members = np.argsort(-windows, kind="stable")
+        first, last, windows = passages.first[members], (passages.first + passages.sizes - 1)[members], windows[members]
+        #: For each walk, the places sampled from windows of each size, and the passages' keys.
+        self.walks: list[tuple[dict[int, list[list[int]]], Table]] = []
         for walk in range(walks):
-            coins, direction, tables = mix(hashes, walk + 1), 1 - 2 * (walk % 2), {}
+            samples = {}
             for size in self.least_known:
-                members = np.flatnonzero(windows == size)
-                start = passages.first[members] + (0 if direction > 0 else passages.sizes[members] - 1)
                 steps = min(size, MOST_STEPS)
-                samples = [sorted(draw.sample(range(steps), min(SAMPLED, steps))) for _ in range(KEYS_PER_WALK)]
-                stands = follow(coins, start, direction, {p for s in samples for p in s})
-                tables[size] = [(s, Table(key_of(hashes, stands, s), members, stands[s[0]] - passages.first[members])) for s in samples]
-            self.walks.append(tables)
+                samples[size] = [sorted(draw.sample(range(steps), min(SAMPLED, steps))) for _ in range(KEYS_PER_WALK)]
+            keys, places, row = self.keys(hashes, mix(hashes, walk + 1), -1 if walk % 2 else 1, last if walk % 2 else first, windows, samples)
+            self.walks.append((samples, Table(keys, members[row], places - first[row])))
+
+    @staticmethod
+    def keys(hashes: np.ndarray, coins: np.ndarray, direction: int, start: np.ndarray, windows: np.ndarray,
+             samples: dict[int, list[list[int]]]) -> Hits:
+        """All keys of windows (start and size, largest first), the first word that each key is made of, and the window's row."""
+        stands = follow(coins, start, direction, np.minimum(windows, MOST_STEPS))
+        keys, places, rows = [], [], []
+        for size, sampled in samples.items():
+            a, b = np.searchsorted(-windows, [-size, 1 - size]).tolist()
+            for number, steps in enumerate(sampled if a < b else []):
+                key = np.full(b - a, size * KEYS_PER_WALK + number, U)
+                for step in steps:
+                    key *= U(BASE)
+                    key += hashes[stands[step][a:b]]
+                keys.append(key)
+                places.append(stands[steps[0]][a:b])
+                rows.append(np.arange(a, b))
+        return np.concatenate(keys), np.concatenate(places), np.concatenate(rows)
 
     def hits(self, words: Words) -> Iterator[Hits]:
         # Empty words around every text let windows begin before it or end after it.
@@ -160,16 +171,16 @@ class Walks:
         word_at[places] = np.arange(len(places))
         # A window that lacks too many words of all passages is within the allowed edits of none.
         known = np.concatenate([[0], np.cumsum(holds(self.vocabulary, hashes))])
-        live = {size: np.flatnonzero(known[size:] - known[:-size] >= least) for size, least in self.least_known.items()}
-        for walk, tables in enumerate(self.walks):
-            coins, direction = mix(hashes, walk + 1), 1 - 2 * (walk % 2)
-            for size, samples in tables.items():
-                for a in range(0, len(live[size]), STEP):
-                    start = live[size][a: a + STEP] + (0 if direction > 0 else size - 1)
-                    stands = follow(coins, start, direction, {p for s, _ in samples for p in s})
-                    for sampled, table in samples:
-                        for at, members, offsets in table.look_up(key_of(hashes, stands, sampled), stands[sampled[0]]):
-                            yield word_at[at], members, offsets
+        live = [np.flatnonzero(known[size:] - known[:-size] >= least) for size, least in self.least_known.items()]
+        windows = np.repeat(list(self.least_known), [len(at) for at in live])
+        start = np.concatenate(live)
+        for walk, (samples, table) in enumerate(self.walks):
+            coins, direction = mix(hashes, walk + 1), -1 if walk % 2 else 1
+            begin = start + windows - 1 if walk % 2 else start
+            for a in range(0, len(start), STEP):
+                keys, at, _ = self.keys(hashes, coins, direction, begin[a: a + STEP], windows[a: a + STEP], samples)
+                for place, members, offsets in table.look_up(keys, at):
+                    yield word_at[place], members, offsets
 
 
 @lru_cache
