@@ -16,7 +16,8 @@ from stormcell.operators.readings import filter_years
 from stormcell.plans.common import Tables, input_tag
 from stormcell.session import output_path
 from stormcell.sources import lines as raw_lines
-from stormcell.sources.current import upsert_current
+from stormcell.sources.current import apply_deliveries
+from stormcell.sources.tables import table_path
 
 
 def parse_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,19 +54,18 @@ def reading_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, folder: str, feed: str, cutoff: dt.datetime | None) -> DataFrame:
-    readings = getattr(Tables(spark, folder), f"{feed}_obs")
     as_of = "all" if cutoff is None else f"until-{cutoff:%Y%m%dT%H%M%S%f%z}"
     path = output_path(spark, "current", feed, input_tag(folder), as_of)
-    return upsert_current(spark, readings, path, cutoff)
+    return apply_deliveries(spark, table_path(folder, f"{feed}_obs"), path, cutoff)
 
 
 def current_readings(spark: SparkSession, folder: str, cutoff: dt.datetime | None = None) -> DataFrame:
-    """Merge temperature deliveries into the persistent current table and return it."""
+    """Merge new temperature deliveries into the persistent current table and return it."""
     return _current(spark, folder, "temperature", cutoff)
 
 
 def current_precipitation(spark: SparkSession, folder: str, cutoff: dt.datetime | None = None) -> DataFrame:
-    """Merge precipitation deliveries into the persistent current table and return it."""
+    """Merge new precipitation deliveries into the persistent current table and return it."""
     return _current(spark, folder, "precipitation", cutoff)
 
 

@@ -32,7 +32,7 @@ def stream_current_readings(spark: SparkSession, folder: str) -> DataFrame:
     table, checkpoint = _locations(spark, "current_readings", folder)
     deliveries = _temperature_deliveries(spark, folder)
     jobs.stream_current_readings(deliveries, table, checkpoint)
-    return current_table(spark, table, spark.createDataFrame([], deliveries.schema))
+    return current_table(spark, table)
 
 
 def stream_monthly_exceedance(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormcell.functions.calendar import month_of, year_of, year_range
-from stormcell.sources.current import add_readings, write_batch
+from stormcell.sources.current import add_readings, merge_batches, write_batch
 from stormcell.streaming.deliveries import run_available, use_rocksdb_state
 
 
@@ -20,6 +20,7 @@ def stream_current_readings(deliveries: DataFrame, table: str, checkpoint: str)
         add_readings(rows, table, batch_id)
 
     run_available(deliveries, apply, checkpoint)
+    merge_batches(deliveries.sparkSession, table)
 
 
 def stream_monthly_exceedance(deliveries: DataFrame, table: str, checkpoint: str,

@@ -35,7 +35,7 @@ def test_streams_survive_restarts(spark, data_root):
                                      f"{base}/current", f"{base}/cp_current")
         jobs.stream_monthly_exceedance(read_deliveries(spark, landing), f"{base}/exceed", f"{base}/cp_exceed")
         jobs.stream_daily_summary(read_deliveries(spark, landing), f"{base}/daily", f"{base}/cp_daily")
-    current = current_table(spark, f"{base}/current", t)
+    current = current_table(spark, f"{base}/current")
     assert _same(current, current_rows(t))
     exceed = latest_batch_table(spark, f"{base}/exceed", ["year", "month"])
     assert _same(exceed, monthly_exceedance_count(t))
