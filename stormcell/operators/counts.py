@@ -70,17 +70,12 @@ def approx_monthly_exceedance_stations(readings: DataFrame, threshold: float = 1
                                        last_year: int | None = 2014, lg_k: int = HLL_LG_K) -> DataFrame:
     """year, month, n: HLL-sketch estimate of distinct passing stations.
 
-    A year is one group with a sketch for each of its months. So there are few
-    groups, which Spark's object hash aggregate keeps in memory instead of sorting
-    its input, and only sketches are shuffled.
+    Repeated stations of a month are dropped before the shuffle where a task sees them, so
+    sketches take in station-months rather than readings.
     """
-    sketches = [F.hll_sketch_agg(F.when(F.col("month") == m, F.col("station")), lg_k).alias(f"m{m}") for m in range(1, 13)]
-    seen = [F.max(F.col("month") == m).alias(f"seen{m}") for m in range(1, 13)]
-    per_year = (_passing(readings, threshold, inclusive, first_year, last_year).groupBy("year").agg(*sketches, *seen))
-    months = F.array(*[F.struct(F.lit(m).alias("month"), F.col(f"seen{m}").alias("seen"),
-                                F.hll_sketch_estimate(f"m{m}").alias("n")) for m in range(1, 13)])
-    return (per_year.select("year", F.explode(months).alias("x")).where("x.seen")
-            .select("year", "x.month", "x.n"))
+    keys = (_passing(readings, threshold, inclusive, first_year, last_year)
+            .select("year", "month", "station").distinct())
+    return keys.groupBy("year", "month").agg(approx_distinct("station", lg_k).alias("n"))
 
 
 def monthly_reading_counts(readings: DataFrame) -> DataFrame:
