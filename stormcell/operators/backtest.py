@@ -24,7 +24,7 @@ whole grid of widths is scored in the same pass.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import product
 
 import numpy as np
@@ -143,17 +143,14 @@ def _blocks(keys: DataFrame) -> int:
     return 1 + keys.count() // TARGETS_PER_BLOCK
 
 
-def backtest_predictions(temperature: DataFrame, stations: DataFrame,
-                         first_day: dt.date | str | None = None, last_day: dt.date | str | None = None,
-                         distance_widths: tuple[float, ...] = (100.0,),
-                         day_widths: tuple[float, ...] = (3.0,),
-                         hour_widths: tuple[float, ...] = (2.0,),
-                         hour_mode: str = "circular") -> DataFrame:
-    """station, date, time, observed, w_distance, w_day, w_hour, prediction: one
-    row per held-out reading and width combination.
+def _held_out_sums(temperature: DataFrame, stations: DataFrame,
+                   first_day: dt.date | str | None, last_day: dt.date | str | None,
+                   distance_widths: tuple[float, ...], day_widths: tuple[float, ...],
+                   hour_widths: tuple[float, ...], hour_mode: str) -> DataFrame:
+    """station, date, time, observed, and each kernel's weighted sums: one row per held-out reading.
 
-    Readings from ``first_day`` to ``last_day`` are held out; without these, all
-    are. A reading with no earlier history has a null prediction.
+    ``num_d``, ``num_t`` and ``num_h`` hold the weighted values by distance, day and time of day, with
+    an entry for each width; ``den_d``, ``den_t`` and ``den_h`` hold the weights.
     """
     first_day, last_day = _as_date(first_day), _as_date(last_day)
     located = (stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
@@ -193,24 +190,43 @@ def backtest_predictions(temperature: DataFrame, stations: DataFrame,
         "day", *[F.array(*[f"{c}{i}" for i in range(len(weights))]).alias(name)
                  for c, name in (("sv", "num_t"), ("n", "den_t"))])
 
-    scored = (held_out
-              .join(by_distance.select(F.col("key").alias("station"), F.col("day").alias("date"),
-                                       F.col("num").alias("num_d"), F.col("den").alias("den_d")), ["station", "date"])
-              .join(by_hour.select(F.col("key").alias("time"), F.col("day").alias("date"),
-                                   F.col("num").alias("num_h"), F.col("den").alias("den_h")), ["time", "date"])
-              .join(by_day.withColumnRenamed("day", "date"), "date", "left"))
-    choices = product(enumerate(distance_widths), enumerate(day_widths), enumerate(hour_widths))
+    # The days join the few rows of the times first, so the readings are shuffled for two joins only.
+    none = F.lit([0.0] * len(day_widths))
+    by_clock = (by_hour.join(by_day, "day", "left")
+                .select(F.col("key").alias("time"), F.col("day").alias("date"), F.col("num").alias("num_h"), F.col("den").alias("den_h"),
+                        F.coalesce("num_t", none).alias("num_t"), F.coalesce("den_t", none).alias("den_t")))
+    return (held_out.withColumnRenamed("value", "observed")
+            .join(by_distance.select(F.col("key").alias("station"), F.col("day").alias("date"),
+                                     F.col("num").alias("num_d"), F.col("den").alias("den_d")), ["station", "date"])
+            .join(by_clock, ["time", "date"]))
 
-    def total(kind: str, d: int, t: int, h: int):
-        return (F.col(f"{kind}_d")[d] + F.coalesce(F.col(f"{kind}_t")[t], F.lit(0.0)) + F.col(f"{kind}_h")[h])
 
-    forecasts = F.explode(F.array(*[
+def backtest_predictions(temperature: DataFrame, stations: DataFrame,
+                         first_day: dt.date | str | None = None, last_day: dt.date | str | None = None,
+                         distance_widths: tuple[float, ...] = (100.0,),
+                         day_widths: tuple[float, ...] = (3.0,),
+                         hour_widths: tuple[float, ...] = (2.0,),
+                         hour_mode: str = "circular") -> DataFrame:
+    """station, date, time, observed, w_distance, w_day, w_hour, prediction: one
+    row per held-out reading and width combination.
+
+    Readings from ``first_day`` to ``last_day`` are held out; without these, all
+    are. A reading with no earlier history has a null prediction.
+    """
+    sums = _held_out_sums(temperature, stations, first_day, last_day, distance_widths, day_widths, hour_widths, hour_mode)
+    # The choices are rows of indexes into the sums. Written out for every choice, the arithmetic
+    # would become one method too long for the JVM to compile.
+    choices = F.explode(F.array(*[
         F.struct(F.lit(float(wd)).alias("w_distance"), F.lit(float(wt)).alias("w_day"), F.lit(float(wh)).alias("w_hour"),
-                 total("num", d, t, h).alias("num"), total("den", d, t, h).alias("den"))
-        for (d, wd), (t, wt), (h, wh) in choices]))
-    return (scored.select("station", "date", "time", F.col("value").alias("observed"), forecasts.alias("f"))
-            .select("station", "date", "time", "observed", "f.w_distance", "f.w_day", "f.w_hour",
-                    F.when(F.col("f.den") != 0, F.col("f.num") / F.col("f.den")).alias("prediction")))
+                 F.lit(d).alias("d"), F.lit(t).alias("t"), F.lit(h).alias("h"))
+        for (d, wd), (t, wt), (h, wh) in product(enumerate(distance_widths), enumerate(day_widths), enumerate(hour_widths))]))
+
+    def total(kind: str):
+        return (F.col(f"{kind}_d")[F.col("c.d")] + F.col(f"{kind}_t")[F.col("c.t")] + F.col(f"{kind}_h")[F.col("c.h")])
+
+    return (sums.select("*", choices.alias("c"))
+            .select("station", "date", "time", "observed", "c.w_distance", "c.w_day", "c.w_hour",
+                    F.when(total("den") != 0, total("num") / total("den")).alias("prediction")))
 
 
 def _errors(predictions: DataFrame, *keys: str) -> DataFrame:
@@ -240,9 +256,30 @@ def kernel_width_search(temperature: DataFrame, stations: DataFrame,
                         hour_mode: str = "circular") -> DataFrame:
     """rank, w_distance, w_day, w_hour, n_forecasts, mae, rmse, bias for every
     width combination, ranked by root mean squared error on held-out readings
-    (rank 1 is the chosen widths)."""
-    predictions = backtest_predictions(temperature, stations, first_day, last_day,
-                                       distance_widths, day_widths, hour_widths, hour_mode)
-    scores = _errors(predictions, "w_distance", "w_day", "w_hour")
+    (rank 1 is the chosen widths).
+
+    Each batch of readings is scored for all combinations at once and leaves one row of sums for
+    each, so no row is made for a reading and a combination.
+    """
+    choices = np.array(list(product(distance_widths, day_widths, hour_widths)), float)
+    result = pa.schema({**dict.fromkeys(("w_distance", "w_day", "w_hour"), pa.float64()), "n": pa.int64(),
+                        **dict.fromkeys(("total", "absolute", "squared"), pa.float64())})
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            # An axis for each kind of width, and the readings last.
+            parts = {c: batch[c].flatten().to_numpy().reshape(batch.num_rows, -1).T for c in batch.schema.names if c != "observed"}
+            num, den = ((parts[f"{kind}_d"][:, None, None] + parts[f"{kind}_t"][:, None] + parts[f"{kind}_h"]).reshape(len(choices), -1)
+                        for kind in ("num", "den"))
+            known = den != 0
+            err = np.where(known, num / np.where(known, den, 1.0) - batch["observed"].to_numpy(), 0.0)
+            yield pa.record_batch([*choices.T, known.sum(axis=1), err.sum(axis=1), np.abs(err).sum(axis=1), (err * err).sum(axis=1)], schema=result)
+
+    sums = _held_out_sums(temperature, stations, first_day, last_day, distance_widths, day_widths, hour_widths, hour_mode)
+    n = F.sum("n")
+    scores = (sums.select("observed", *[f"{kind}_{part}" for kind in ("num", "den") for part in "dth"])
+              .mapInArrow(score, "w_distance double, w_day double, w_hour double, n long, total double, absolute double, squared double")
+              .where("n > 0").groupBy("w_distance", "w_day", "w_hour")
+              .agg(n.alias("n_forecasts"), (F.sum("absolute") / n).alias("mae"), F.sqrt(F.sum("squared") / n).alias("rmse"), (F.sum("total") / n).alias("bias")))
     order = Window.orderBy(F.col("rmse").asc(), "w_distance", "w_day", "w_hour")
     return scores.select(F.row_number().over(order).cast("int").alias("rank"), "*")

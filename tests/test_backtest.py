@@ -1,5 +1,7 @@
 """The backtest's decomposed forecasts equal direct kernel forecasts."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,3 +87,31 @@ def test_no_row_is_made_for_a_pair_of_stations(spark, data_root):
     text = backtest.forecast_backtest(t, st)._jdf.queryExecution().executedPlan().toString()
     assert "FlatMapCoGroupsInArrow" in text
     assert "ASIN" not in text and "NestedLoop" not in text and "Cartesian" not in text
+
+
+def test_width_search_scores_each_reading_without_a_row_per_choice(spark):
+    # Made-up readings; the first day has no history, and a year later no day kernel reaches back.
+    st = make_stations(spark, [("1", 58.0, 15.0), ("2", 58.36, 15.0)])
+    t = make_readings(spark, [(s, day, f"{h:02}:00:00", h * v) for s, v in (("1", 1.0), ("2", -0.5)) for h in (0, 7, 19)
+                              for day in ("2014-01-01", "2014-01-02", "2014-01-09", "2015-06-01")])
+    widths = (50.0, 100.0), (1.0, 3.0, 7.0), (1.0, 2.0)
+    search = backtest.kernel_width_search(t, st, None, None, *widths)
+    by_choice = backtest._errors(backtest.backtest_predictions(t, st, None, None, *widths), "w_distance", "w_day", "w_hour")
+    expected = {tuple(r)[:3]: tuple(r)[3:] for r in by_choice.collect()}
+    got = {tuple(r)[1:4]: tuple(r)[4:] for r in search.collect()}
+    assert len(got) == 12 and got.keys() == expected.keys()
+    for choice, scores in got.items():
+        assert scores[0] == 18 and scores == pytest.approx(expected[choice], rel=1e-12)
+    assert "w_distance" not in "".join(re.findall("Generate .*", search._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_code_for_many_width_choices_can_be_compiled(spark, capsys):
+    # Made-up readings. The JVM never compiles methods of more than 8000 bytes.
+    st = make_stations(spark, [("1", 58.0, 15.0)])
+    t = make_readings(spark, [("1", f"2014-01-0{d}", "12:00:00", float(d)) for d in range(1, 5)])
+    errors = backtest._errors(backtest.backtest_predictions(t, st, None, None, backtest.DISTANCE_WIDTHS, backtest.DAY_WIDTHS, backtest.HOUR_WIDTHS), "w_day")
+    assert len(errors.collect()) == 3
+    capsys.readouterr()
+    errors.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
