@@ -93,20 +93,24 @@ def temperature_at_rainfall(precipitation: DataFrame, temperature: DataFrame) ->
 
     Returns station, date, time, precipitation, temperature, temperature_date, temperature_time; the
     last three are null if there is no earlier temperature. Both feeds are sorted together per station
-    and year, so one busy station is spread over its years. What a year starts with comes from the last
-    temperature of each earlier year, a table of one row per station and year.
+    and year, so one busy station is spread over its years. The same order puts the current delivery
+    of each reading last, as in ``latest_per_key``, so deliveries are shuffled once. What a year starts
+    with comes from the last temperature of each earlier year, a table of one row per station and year.
     """
-    taken = F.struct("date", "time", "value")
-    nothing = F.lit(None).cast("struct<date: date, time: string, value: double>")
-    warmth = current_values(temperature).select("station", "date", "time", F.lit(0).alias("kind"), F.lit(None).cast("double").alias("rain"), taken.alias("taken"))
-    rain = current_values(precipitation).select("station", "date", "time", F.lit(1).alias("kind"), F.col("value").alias("rain"), nothing.alias("taken"))
-    rows = warmth.union(rain).withColumn("year", year_of("date"))
-    so_far = Window.partitionBy("station", "year").orderBy("date", "time", "kind")
+    reading = ["date", "time", "kind"]
+    feeds = [feed.where(F.col("time").isNotNull()).select("station", "date", "time", F.lit(kind).alias("kind"), "loaded_at", "value")
+             for kind, feed in enumerate((temperature, precipitation))]
+    in_order = Window.partitionBy("station", "year").orderBy(*reading, "loaded_at", "value")
+    following = F.lead(F.struct(*reading)).over(in_order)
+    rows = (feeds[0].union(feeds[1]).withColumn("year", year_of("date")).withColumn("following", following)
+            .where(~F.col("following").eqNullSafe(F.struct(*reading)) & F.col("value").isNotNull())
+            .withColumn("taken", F.when(F.col("kind") == 0, F.struct("date", "time", "value"))))
+    so_far = Window.partitionBy("station", "year").orderBy(*reading)
     found = rows.withColumn("found", F.last("taken", ignorenulls=True).over(so_far)).where("kind = 1")
     before = Window.partitionBy("station").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
     years = rows.groupBy("station", "year").agg(F.max("taken").alias("newest"))
     carried = years.select("station", "year", F.last("newest", ignorenulls=True).over(before).alias("carried"))
     latest = F.coalesce("found", "carried")
     return (found.join(carried, ["station", "year"], "left")
-            .select("station", "date", "time", F.col("rain").alias("precipitation"), latest["value"].alias("temperature"),
+            .select("station", "date", "time", F.col("value").alias("precipitation"), latest["value"].alias("temperature"),
                     latest["date"].alias("temperature_date"), latest["time"].alias("temperature_time")))

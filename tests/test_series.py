@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -67,6 +68,19 @@ def test_temperature_at_rainfall_is_the_latest_one_before(spark):
                    0.3: (7.0, "2001-05-01", "12:00:00"), 0.4: nothing, 0.5: nothing}
 
 
+def test_temperature_at_rainfall_sorts_deliveries_once_and_keeps_the_latest(spark):
+    early, late = (dt.datetime(2020, 1, d, tzinfo=dt.timezone.utc) for d in (1, 2))
+    t = make_readings(spark, [("1", "2000-12-31", "10:00:00", 1.0, "G", early), ("1", "2000-12-31", "11:00:00", 2.0, "G", late), ("1", "2000-12-31", "11:00:00", 9.0, "G", early),
+                              ("1", "2000-12-31", "12:00:00", 3.0, "G", early), ("1", "2000-12-31", "12:00:00", None, "G", late),  # taken back
+                              ("1", "2001-01-01", "12:00:00", 4.0, "G", late), ("1", "2001-01-01", "12:00:00", 5.0, "Y", late), ("1", "2001-01-01", "12:00:00", None, "Y", late), ("1", "2001-01-01", None, 8.0)])
+    p = make_readings(spark, [("1", "2001-01-01", "11:00:00", 0.1), ("1", "2001-01-01", "11:00:00", 0.1), ("1", "2001-01-01", "12:00:00", 7.0, "G", early), ("1", "2001-01-01", "12:00:00", 0.2, "G", late),
+                              ("1", "2001-01-01", "13:00:00", 0.3, "G", early), ("1", "2001-01-01", "13:00:00", None, "G", late), ("1", "2001-01-01", None, 0.4)])
+    found = hourly.temperature_at_rainfall(p, t)
+    assert sorted((r.time, r.precipitation, r.temperature, r.temperature_time) for r in found.collect()) == [("11:00:00", 0.1, 2.0, "11:00:00"), ("12:00:00", 0.2, 5.0, "12:00:00")]
+    # Deliveries meet by station and year, and not once more for each reading.
+    assert not re.search(r"hashpartitioning\([^)]*time#", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_backfill_never_overrides_a_delivered_value(spark):
     columns = "feed string, station string, date string, time string, value double, quality string"
     delivered = spark.createDataFrame([("t", "1", "d", "1", 1.0, "G"), ("t", "1", "d", "2", None, "Y"), ("t", "1", "d", "3", None, "Y")], columns)
